@@ -152,16 +152,19 @@ def profile(
     if ranked_stats:
         pairs = _pair_counts(base, gk, m)
         quantiles_needed = any(q in ranked_stats for q, _ in QUANTILE_POINTS)
+        raw_values = exact and bool(value_stats)
+        spearman = "cor_spearman" in ranked_stats
         if ranked_stats == ["distinct"]:
             parts.append(_exact_distinct(pairs, gk))
         else:
-            ranked = _ranked_values(
-                pairs, gk, mode, exact and bool(value_stats), "cor_spearman" in ranked_stats, small
-            )
-            if exact and value_stats:
+            target_ranks = _small_target_ranks(pairs, gk, mode) if spearman else None
+            ranked = _ranked_values(pairs, gk, mode, raw_values, spearman, small, target_ranks)
+            if raw_values:
                 parts.append(_exact_value_stats(ranked, gk, quantiles_needed))
-            if "cor_spearman" in ranked_stats:
-                parts.append(_spearman(base, ranked, gk, m, mode))
+            if spearman and target_ranks is not None:
+                parts.append(_spearman_small_target(df.sparkSession, ranked, gk, target_ranks))
+            elif spearman:
+                parts.append(_spearman(pairs, ranked, gk, mode))
     if not moment_stats:
         # Every column gets a row even when it has no values at all.
         cols = df.sparkSession.range(m).select(F.col("id").cast("int").alias("_c"))
@@ -234,31 +237,126 @@ def _spearman_pairs(pairs: DataFrame, gk: list[str], mode: str) -> DataFrame:
 
 
 def _ranked_values(
-    pairs: DataFrame, gk: list[str], mode: str, raw_values: bool, spearman: bool, small: bool
+    pairs: DataFrame,
+    gk: list[str],
+    mode: str,
+    raw_values: bool,
+    spearman: bool,
+    small: bool,
+    target_ranks: "_TargetRanks | None" = None,
 ) -> DataFrame:
     """Value counts of every series with running counts.
 
     Series kinds: raw non-null x (exact distinct and quantiles), x and y as
     Spearman ranks them.  Stacking them lets one ranking pass serve all.
+    With ``target_ranks`` known, the y series is not ranked here; instead
+    each x value carries ``_s``, the sum of the target's centred ranks over
+    its rows.
     """
     parts = []
     if spearman:
-        kinds = [
-            F.struct(F.lit(_RANK_X).alias("_kind"), F.col("_v").alias("_val")),
-            F.struct(F.lit(_RANK_Y).alias("_kind"), F.col("_w").alias("_val")),
-        ]
-        parts.append(_spearman_pairs(pairs, gk, mode).select(*gk, "_c", "_k", F.inline(F.array(*kinds))))
+        sp = _spearman_pairs(pairs, gk, mode)
+        if target_ranks is not None:
+            parts.append(
+                sp.select(
+                    *gk,
+                    "_c",
+                    F.lit(_RANK_X).alias("_kind"),
+                    F.col("_v").alias("_val"),
+                    "_k",
+                    (F.col("_k") * target_ranks.rank_of()).alias("_s"),
+                )
+            )
+        else:
+            kinds = [
+                F.struct(F.lit(_RANK_X).alias("_kind"), F.col("_v").alias("_val")),
+                F.struct(F.lit(_RANK_Y).alias("_kind"), F.col("_w").alias("_val")),
+            ]
+            parts.append(sp.select(*gk, "_c", "_k", F.lit(None).cast("double").alias("_s"), F.inline(F.array(*kinds))))
     if raw_values:
         parts.append(
             pairs.where(F.col("_v").isNotNull()).select(
-                *gk, "_c", "_k", F.lit(_RAW_X).alias("_kind"), F.col("_v").alias("_val")
+                *gk, "_c", "_k", F.lit(None).cast("double").alias("_s"), F.lit(_RAW_X).alias("_kind"),
+                F.col("_v").alias("_val"),
             )
         )
     stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    counts = stacked.groupBy(*gk, "_c", "_kind", "_val").agg(F.sum("_k").alias("_k"))
+    counts = stacked.groupBy(*gk, "_c", "_kind", "_val").agg(F.sum("_k").alias("_k"), F.sum("_s").alias("_s"))
     return running_counts(counts, gk + ["_c", "_kind"], "_val", "_k", small_keys=small)
 
 
+# Target series with at most this many distinct (group, column, value)
+# entries are ranked on the driver and looked up as literals.
+SMALL_TARGET_LIMIT = 256
+
+
+class _TargetRanks:
+    """Centred average ranks of a small target, per group and column."""
+
+    def __init__(self, gk: list[str], rows: list, types: dict):
+        self.gk = gk
+        self.types = types
+        self.ranks: dict[tuple, float] = {}
+        self.spread: dict[tuple, float] = {}
+        by_key: dict[tuple, list[tuple[float, int]]] = {}
+        for r in rows:
+            key = tuple(r[k] for k in gk) + (r["_c"],)
+            by_key.setdefault(key, []).append((r["_w"], r["_k"]))
+        for key, values in by_key.items():
+            n = sum(k for _, k in values)
+            below = 0
+            spread = 0.0
+            # Values arrive sorted by Spark's ordering (NaN never occurs here).
+            for w, k in values:
+                rank = below + (k + 1) / 2.0 - (n + 1) / 2.0
+                self.ranks[key + (w,)] = rank
+                spread += k * rank * rank
+                below += k
+            self.spread[key] = spread
+
+    def rank_of(self) -> Column:
+        names = self.gk + ["_c", "_w"]
+        entries = []
+        for key, rank in self.ranks.items():
+            fields = [F.lit(v).cast(self.types[n]).alias(n) for v, n in zip(key, names)]
+            entries += [F.struct(*fields), F.lit(rank)]
+        lookup = F.create_map(*entries)
+        probe = F.struct(*[F.col(k) for k in self.gk], F.col("_c"), F.col("_w"))
+        return F.try_element_at(lookup, probe)
+
+
+def _small_target_ranks(pairs: DataFrame, gk: list[str], mode: str) -> "_TargetRanks | None":
+    """Rank the target on the driver when its value counts are few."""
+    sp = _spearman_pairs(pairs, gk, mode)
+    counts = sp.groupBy(*gk, "_c", "_w").agg(F.sum("_k").alias("_k"))
+    rows = counts.orderBy(*gk, "_c", "_w").limit(SMALL_TARGET_LIMIT + 1).collect()
+    if len(rows) > SMALL_TARGET_LIMIT:
+        return None
+    return _TargetRanks(gk, rows, {f.name: f.dataType for f in counts.schema.fields})
+
+
+def _spearman_small_target(spark, ranked: DataFrame, gk: list[str], target: _TargetRanks) -> DataFrame:
+    keys = gk + ["_c"]
+    rank = F.col("_below") + (F.col("_k") + 1) / 2.0 - (F.col("_n") + 1) / 2.0
+    x_side = (
+        ranked.where(F.col("_kind") == _RANK_X)
+        .select(*keys, "_k", "_s", rank.alias("_rx"))
+        .groupBy(*keys)
+        .agg(
+            F.sum(F.col("_rx") * F.col("_s")).alias("_sxy"),
+            F.sum(F.col("_k") * F.col("_rx") * F.col("_rx")).alias("_sxx"),
+        )
+    )
+    spread = [F.struct(*[F.lit(v).alias(k) for v, k in zip(key, keys)], F.lit(val).alias("_syy"))
+              for key, val in target.spread.items()]
+    if not spread:
+        return x_side.select(*keys, F.lit(None).cast("double").alias("cor_spearman"))
+    y_side = spark.range(1).select(F.inline(F.array(*spread)))
+    return join_on(x_side, F.broadcast(y_side), keys).select(
+        *keys, F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy")).alias("cor_spearman")
+    )
+
+
 def _exact_distinct(pairs: DataFrame, gk: list[str]) -> DataFrame:
     values = pairs.where(F.col("_v").isNotNull()).select(*gk, "_c", "_v").distinct()
     return values.groupBy(*gk, "_c").agg(F.count(F.lit(1)).cast("double").alias("distinct"))
@@ -276,7 +374,7 @@ def _present(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
-def _spearman(base: DataFrame, ranked: DataFrame, gk: list[str], m: int, mode: str) -> DataFrame:
+def _spearman(pairs: DataFrame, ranked: DataFrame, gk: list[str], mode: str) -> DataFrame:
     """Spearman's rho from per-value rank sums.
 
     With centred ranks rx, ry (mean zero): rho = sum(rx ry) / sqrt(sum(rx^2)
@@ -289,7 +387,7 @@ def _spearman(base: DataFrame, ranked: DataFrame, gk: list[str], m: int, mode: s
     x_ranks = ranked.where(F.col("_kind") == _RANK_X).select(*keys, F.col("_val").alias("_v"), "_k", rank.alias("_rx"))
     y_spread = y_ranks.groupBy(*keys).agg(F.sum(F.col("_k") * F.col("_ry") * F.col("_ry")).alias("_syy"))
 
-    sp = _spearman_pairs(_pair_counts(base, gk, m), gk, mode)
+    sp = _spearman_pairs(pairs, gk, mode)
     x_sums = (
         join_on(sp, y_ranks.select(*keys, "_w", "_ry"), keys + ["_w"])
         .groupBy(*keys, "_v")
