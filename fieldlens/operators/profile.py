@@ -401,3 +401,101 @@ def _spearman(pairs: DataFrame, ranked: DataFrame, gk: list[str], mode: str) ->
         *keys,
         F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy")).alias("cor_spearman"),
     )
+
+
+def profile_pair_counts(
+    counts: DataFrame,
+    names: Sequence[str],
+    exact: bool = True,
+    spearman_nulls: str | None = "zero",
+) -> DataFrame:
+    """Profile pre-aggregated data: rows ``(column_name, x, y, count)``
+    stand for ``count`` identical ``(x, y)`` rows of that column.
+
+    This is the mergeable form of a profile: counts of several batches
+    add up, so a stored count table can be refreshed batch by batch and
+    profiled without revisiting old rows.  Moments are computed in two
+    passes over the counts (sums, then sums of centred squares); a column
+    whose smallest and largest values agree is treated as constant.
+    Distinct counts and quantiles are always exact here.
+    """
+    names = list(names)
+    mode = spearman_null_mode(spearman_nulls)
+    index = F.element_at(
+        F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(i) for i in range(len(names))])),
+        F.col("column_name"),
+    )
+    pairs = counts.select(
+        index.alias("_c"),
+        normalized_zero(F.col("x").cast("double")).alias("_v"),
+        normalized_zero(F.col("y").cast("double")).alias("_w"),
+        F.col("count").cast("long").alias("_k"),
+    ).where(F.col("_c").isNotNull())
+    pairs = pairs.groupBy("_c", "_v", "_w").agg(F.sum("_k").alias("_k"))
+
+    moments = _weighted_moments(pairs)
+    target_ranks = _small_target_ranks(pairs, [], mode)
+    ranked = _ranked_values(pairs, [], mode, True, True, True, target_ranks)
+    stats = join_on(moments, F.broadcast(_exact_value_stats(ranked, [], True)), ["_c"], "left")
+    spearman = (
+        _spearman_small_target(counts.sparkSession, ranked, [], target_ranks)
+        if target_ranks is not None
+        else _spearman(pairs, ranked, [], mode)
+    )
+    stats = join_on(stats, F.broadcast(spearman), ["_c"], "left")
+    columns = counts.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("_c"))
+    stats = join_on(columns, F.broadcast(stats), ["_c"], "left")
+    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_c") + 1)
+    return stats.select(
+        name_of.alias("column_name"),
+        *[(F.coalesce(F.col(s), F.lit(0.0)) if s == "distinct" else F.col(s)).cast("double").alias(s) for s in STATISTICS],
+    )
+
+
+def _weighted_moments(pairs: DataFrame) -> DataFrame:
+    k, v, w = F.col("_k"), F.col("_v"), F.col("_w")
+    both = v.isNotNull() & w.isNotNull()
+    first = pairs.groupBy("_c").agg(
+        F.max(v).alias("max"),
+        F.min(v).alias("min"),
+        F.sum(F.when(v.isNotNull(), k)).alias("_n"),
+        F.sum(F.when(v.isNotNull(), k * v)).alias("_sx"),
+        F.sum(F.when(both, k)).alias("_np"),
+        F.sum(F.when(both, k * v)).alias("_px"),
+        F.sum(F.when(both, k * w)).alias("_py"),
+        F.max(F.when(both, v)).alias("_pxmax"),
+        F.min(F.when(both, v)).alias("_pxmin"),
+        F.max(F.when(both, w)).alias("_pymax"),
+        F.min(F.when(both, w)).alias("_pymin"),
+    ).withColumns(
+        {
+            "mean": F.col("_sx") / F.col("_n"),
+            "_mx": F.col("_px") / F.col("_np"),
+            "_my": F.col("_py") / F.col("_np"),
+        }
+    )
+    # One row per profiled column: small, so the second pass joins it by broadcast.
+    centred = join_on(pairs, F.broadcast(first.select("_c", "mean", "_mx", "_my")), ["_c"])
+    dx, px, py = v - F.col("mean"), v - F.col("_mx"), w - F.col("_my")
+    second = centred.groupBy("_c").agg(
+        F.sum(F.when(v.isNotNull(), k * dx * dx)).alias("_m2"),
+        F.sum(F.when(both, k * px * py)).alias("_sxy"),
+        F.sum(F.when(both, k * px * px)).alias("_sxx"),
+        F.sum(F.when(both, k * py * py)).alias("_syy"),
+    )
+    out = join_on(first, F.broadcast(second), ["_c"])
+    constant_x = (F.col("max") == F.col("min")) & ~F.isnan("max")
+    constant_pair = ((F.col("_pxmax") == F.col("_pxmin")) & ~F.isnan("_pxmax")) | (
+        (F.col("_pymax") == F.col("_pymin")) & ~F.isnan("_pymax")
+    )
+    std = (
+        F.when(F.col("_n") < 2, F.lit(None))
+        .when(constant_x, F.lit(0.0))
+        .otherwise(F.sqrt(F.col("_m2") / (F.col("_n") - 1)))
+    )
+    pearson_r = (
+        F.when(F.col("_np") < 2, F.lit(None))
+        .when(constant_pair, F.lit(None))
+        .otherwise(F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy")))
+    )
+    return out.select("_c", "max", "min", "mean", std.alias("std"), pearson_r.alias("cor_pearson"))
