@@ -135,3 +135,36 @@ SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE k = 'null') AS null
        count(*) FILTER (WHERE k = 'failed') AS failed_cells,
        count(*) FILTER (WHERE k = 'parsed') AS parsed_cells
 FROM c GROUP BY 1"""
+
+# Exact profile of four order line measures against the indexed return flag.
+LINE_PROFILE_SQL = """
+WITH dict AS (
+  SELECT l_returnflag,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, l_returnflag) - 1 AS DOUBLE) AS y
+  FROM lineitem WHERE l_returnflag IS NOT NULL GROUP BY l_returnflag),
+base AS (
+  SELECT CAST(l_quantity AS DOUBLE) AS l_quantity, CAST(l_extendedprice AS DOUBLE) AS l_extendedprice,
+         CAST(l_discount AS DOUBLE) AS l_discount, CAST(l_tax AS DOUBLE) AS l_tax,
+         coalesce(y, (SELECT count(*) FROM dict)) AS y
+  FROM lineitem LEFT JOIN dict USING (l_returnflag)),
+tall AS (
+  SELECT * FROM base UNPIVOT INCLUDE NULLS
+    (x FOR column_name IN (l_quantity, l_extendedprice, l_discount, l_tax))),
+ranked AS (
+  SELECT *,
+    rank() OVER (PARTITION BY column_name ORDER BY coalesce(x, 0))
+      + (count(*) OVER (PARTITION BY column_name, coalesce(x, 0)) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY column_name ORDER BY coalesce(y, 0))
+      + (count(*) OVER (PARTITION BY column_name, coalesce(y, 0)) - 1) / 2.0 AS ry,
+    row_number() OVER (PARTITION BY column_name ORDER BY x NULLS LAST) AS pos,
+    count(x) OVER (PARTITION BY column_name) AS n
+  FROM tall)
+SELECT column_name, max(x) AS "max", min(x) AS "min", avg(x) AS mean, stddev_samp(x) AS std,
+       min(x) FILTER (WHERE pos = ceil(0.1 * n)) AS quantile_10,
+       min(x) FILTER (WHERE pos = ceil(0.5 * n)) AS median,
+       min(x) FILTER (WHERE pos = ceil(0.9 * n)) AS quantile_90,
+       min(x) FILTER (WHERE pos = ceil(0.99 * n)) AS quantile_99,
+       CAST(count(DISTINCT x) AS DOUBLE) AS "distinct",
+       CASE WHEN var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS cor_pearson,
+       CASE WHEN var_pop(rx) = 0 OR var_pop(ry) = 0 THEN NULL ELSE corr(rx, ry) END AS cor_spearman
+FROM ranked GROUP BY column_name"""
