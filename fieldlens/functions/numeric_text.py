@@ -37,11 +37,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a plain number (with surrounding white space) can consist of.
+_PLAIN_CHARACTERS = "0123456789.eE+- \t\n\r\f\u000b"
+
+
 def text_to_double(c) -> Column:
-    """Convert measurement text to double under the rule above; never fails."""
+    """Convert measurement text to double under the rule above; never fails.
+
+    Text made only of digits, signs, points, exponent letters and white
+    space goes straight to Spark's cast (which returns null for malformed
+    arrangements such as ``1.2.3`` or ``-``); only other text, a small
+    share of real feeds, is matched against the NaN and Infinity patterns.
+    """
     s = _col(c)
+    plain = F.length(F.translate(s, _PLAIN_CHARACTERS, "")) == 0
     return (
-        F.when(s.rlike(NUMBER_TEXT), s.try_cast(T.DoubleType()))
+        F.when(plain, s.try_cast(T.DoubleType()))
         .when(s.rlike(NAN_TEXT), F.lit(float("nan")))
         .when(s.rlike(POSITIVE_INFINITY_TEXT), F.lit(float("inf")))
         .when(s.rlike(NEGATIVE_INFINITY_TEXT), F.lit(float("-inf")))

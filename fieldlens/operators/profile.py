@@ -157,7 +157,7 @@ def profile(
         if ranked_stats == ["distinct"]:
             parts.append(_exact_distinct(pairs, gk))
         else:
-            target_ranks = _small_target_ranks(pairs, gk, mode) if spearman else None
+            target_ranks = _small_target_ranks(base, gk, m, mode) if spearman else None
             ranked = _ranked_values(pairs, gk, mode, raw_values, spearman, small, target_ranks)
             if raw_values:
                 parts.append(_exact_value_stats(ranked, gk, quantiles_needed))
@@ -325,8 +325,39 @@ class _TargetRanks:
         return F.try_element_at(lookup, probe)
 
 
-def _small_target_ranks(pairs: DataFrame, gk: list[str], mode: str) -> "_TargetRanks | None":
-    """Rank the target on the driver when its value counts are few."""
+def _small_target_ranks(base: DataFrame, gk: list[str], m: int, mode: str) -> "_TargetRanks | None":
+    """Rank the target on the driver when its value counts are few.
+
+    The counts come from one aggregate of the rows by target value (no
+    unpivot): with zero filling every column sees the same target series;
+    with dropping, each column counts the rows where its value is present.
+    """
+    y = F.col("_y")
+    if mode == "zero":
+        per_value = base.groupBy(*gk, zero_filled(y).alias("_w")).agg(F.count(F.lit(1)).alias("_k0"))
+    else:
+        per_value = base.where(_present("_y")).groupBy(*gk, y.alias("_w")).agg(
+            *[F.count_if(_present(f"_x{i}")).alias(f"_k{i}") for i in range(m)]
+        )
+    limit = max(SMALL_TARGET_LIMIT // max(m, 1), 1)
+    rows = per_value.orderBy(*gk, "_w").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    tall = []
+    for r in rows:
+        for i in range(m):
+            k = r["_k0"] if mode == "zero" else r[f"_k{i}"]
+            if k:
+                tall.append({**{g: r[g] for g in gk}, "_c": i, "_w": r["_w"], "_k": k})
+    # Rows arrive in Spark's order of (groups, target value), so each
+    # (groups, column) series lists its target values in ascending order.
+    types = {f.name: f.dataType for f in per_value.schema.fields}
+    types["_c"] = T.IntegerType()
+    return _TargetRanks(gk, tall, types)
+
+
+def _small_target_ranks_from_pairs(pairs: DataFrame, gk: list[str], mode: str) -> "_TargetRanks | None":
+    """As ``_small_target_ranks``, for data already reduced to pair counts."""
     sp = _spearman_pairs(pairs, gk, mode)
     counts = sp.groupBy(*gk, "_c", "_w").agg(F.sum("_k").alias("_k"))
     rows = counts.orderBy(*gk, "_c", "_w").limit(SMALL_TARGET_LIMIT + 1).collect()
@@ -434,7 +465,7 @@ def profile_pair_counts(
     pairs = pairs.groupBy("_c", "_v", "_w").agg(F.sum("_k").alias("_k"))
 
     moments = _weighted_moments(pairs)
-    target_ranks = _small_target_ranks(pairs, [], mode)
+    target_ranks = _small_target_ranks_from_pairs(pairs, [], mode)
     ranked = _ranked_values(pairs, [], mode, True, True, True, target_ranks)
     stats = join_on(moments, F.broadcast(_exact_value_stats(ranked, [], True)), ["_c"], "left")
     spearman = (
