@@ -45,6 +45,7 @@ from pyspark.sql import types as T
 from fieldlens.functions.numeric_text import as_double, normalized_zero, zero_filled
 from fieldlens.operators.ranks import running_counts
 from fieldlens.operators.util import join_on, quoted
+from fieldlens.session import checkpoint_root
 
 STATISTICS = (
     "max",
@@ -144,33 +145,40 @@ def profile(
     m = len(names)
     value_stats = [s for s in wanted if s in _VALUE_STATS]
     moment_stats = [s for s in wanted if s in _MOMENT_STATS] + ([] if exact else value_stats)
+    # Statistics that need the (x, y) value counts.  When they are needed
+    # anyway, sketch mode takes its distinct counts and quantiles exactly
+    # from the same counts (exact values lie within every sketch bound).
     ranked_stats = (value_stats if exact else []) + [s for s in wanted if s == "cor_spearman"]
 
     parts = []
-    if moment_stats:
+    if not ranked_stats:
         parts.append(_moments(base, gk, m, moment_stats, rsd, accuracy))
-    if ranked_stats:
-        pairs = _pair_counts(base, gk, m)
-        quantiles_needed = any(q in ranked_stats for q, _ in QUANTILE_POINTS)
-        raw_values = exact and bool(value_stats)
-        spearman = "cor_spearman" in ranked_stats
-        if ranked_stats == ["distinct"]:
+    else:
+        # The counts per (groups, column, x, y) give every statistic: one
+        # scan of the input, materialized once for all branches.
+        pairs = _materialized(_pair_counts(base, gk, m))
+        spearman = "cor_spearman" in wanted
+        moments_wanted = [s for s in wanted if s in _MOMENT_STATS]
+        if moments_wanted:
+            parts.append(_weighted_moments(pairs, gk, small).select(*gk, "_c", *moments_wanted))
+        if value_stats == ["distinct"] and not spearman:
             parts.append(_exact_distinct(pairs, gk))
         else:
             target_ranks = _small_target_ranks(base, gk, m, mode) if spearman else None
-            ranked = _ranked_values(pairs, gk, mode, raw_values, spearman, small, target_ranks)
-            if raw_values:
+            ranked = _ranked_values(pairs, gk, mode, bool(value_stats), spearman, small, target_ranks)
+            if value_stats:
+                quantiles_needed = any(q in value_stats for q, _ in QUANTILE_POINTS)
                 parts.append(_exact_value_stats(ranked, gk, quantiles_needed))
             if spearman and target_ranks is not None:
-                parts.append(_spearman_small_target(df.sparkSession, ranked, gk, target_ranks))
+                parts.append(_spearman_small_target(ranked, gk, target_ranks))
             elif spearman:
                 parts.append(_spearman(pairs, ranked, gk, mode))
-    if not moment_stats:
-        # Every column gets a row even when it has no values at all.
-        cols = df.sparkSession.range(m).select(F.col("id").cast("int").alias("_c"))
-        keys = base.select(*gk).distinct() if gk else None
-        frame = cols if keys is None else keys.join(F.broadcast(cols), how="cross")
-        parts.insert(0, frame)
+    if not gk:
+        # Every column gets a row, even when the table has no rows at all.
+        parts.insert(0, df.sparkSession.range(m).select(F.col("id").cast("int").alias("_c")))
+    elif not moment_stats:
+        # Each group has a row per column in the pair counts.
+        parts.insert(0, pairs.select(*gk, "_c").distinct())
     stats = parts[0]
     for part in parts[1:]:
         stats = join_on(stats, F.broadcast(part) if small else part, gk + ["_c"], "left")
@@ -187,30 +195,50 @@ def profile(
 
 
 def _moments(base: DataFrame, gk: list[str], m: int, wanted: list[str], rsd: float, accuracy: int) -> DataFrame:
-    """One wide aggregate: per column the moments, Pearson and sketches."""
-    y = F.col("_y")
+    """Moments, Pearson and sketches per (groups, column).
+
+    The rows are unpivoted to (groups, column, x, y) and aggregated by
+    (groups, column), so the aggregate has a handful of functions whatever
+    the number of columns and stays inside whole-stage code generation
+    (a wide aggregate with several functions per column exceeds the code
+    generator's limits and falls back to interpretation).
+    """
+    tall = base.select(
+        *gk,
+        "_y",
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_c"), F.col(f"_x{i}").alias("_v")) for i in range(m)])),
+    )
+    x, y = F.col("_v"), F.col("_y")
+    simple = {
+        "max": F.max(x),
+        "min": F.min(x),
+        "mean": F.avg(x),
+        "std": F.stddev_samp(x),
+        "cor_pearson": pearson(x, y),
+        "distinct": F.approx_count_distinct(normalized_zero(x), rsd).cast("double"),
+    }
+    aggs = [simple[s].alias(s) for s in wanted if s in simple]
     quantiles = [q for q, _ in QUANTILE_POINTS if q in wanted]
-    aggs, fields = [], {i: [F.lit(i).alias("_c")] for i in range(m)}
-    for i in range(m):
-        x = F.col(f"_x{i}")
-        simple = {
-            "max": F.max(x),
-            "min": F.min(x),
-            "mean": F.avg(x),
-            "std": F.stddev_samp(x),
-            "cor_pearson": pearson(x, y),
-            "distinct": F.approx_count_distinct(normalized_zero(x), rsd).cast("double"),
-        }
-        for s in wanted:
-            if s in simple:
-                aggs.append(simple[s].alias(f"_{s}{i}"))
-                fields[i].append(F.col(f"_{s}{i}").alias(s))
-        if quantiles:
-            ps = [p / 10000 for q, p in QUANTILE_POINTS if q in quantiles]
-            aggs.append(F.percentile_approx(x, ps, accuracy).alias(f"_q{i}"))
-            fields[i] += [F.element_at(F.col(f"_q{i}"), j + 1).alias(q) for j, q in enumerate(quantiles)]
-    agg = base.groupBy(*gk).agg(*aggs) if gk else base.agg(*aggs)
-    return agg.select(*gk, F.inline(F.array(*[F.struct(*fields[i]) for i in range(m)])))
+    if quantiles:
+        ps = [p / 10000 for q, p in QUANTILE_POINTS if q in quantiles]
+        aggs.append(F.percentile_approx(x, ps, accuracy).alias("_q"))
+    agg = tall.groupBy(*gk, "_c").agg(*aggs)
+    if quantiles:
+        agg = agg.withColumns({q: F.element_at(F.col("_q"), j + 1) for j, q in enumerate(quantiles)}).drop("_q")
+    return agg
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it from there.
+
+    The pair counts feed several branches (value statistics, both rank
+    series, Spearman sums); Catalyst pushes different filters into each,
+    so without this every branch would scan and unpivot the input again.
+    A reliable checkpoint also means a lost executor costs a re-read of
+    the counts, not a re-scan of the table.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _pair_counts(base: DataFrame, gk: list[str], m: int) -> DataFrame:
@@ -291,82 +319,88 @@ SMALL_TARGET_LIMIT = 256
 
 
 class _TargetRanks:
-    """Centred average ranks of a small target, per group and column."""
+    """Centred average ranks of a small target, per profiled column.
+
+    Only used for ungrouped profiles: the lookup is built from array
+    literals, one map per column (or one shared map when every column sees
+    the same target series), so it costs a few plan nodes, not one per entry.
+    """
 
-    def __init__(self, gk: list[str], rows: list, types: dict):
-        self.gk = gk
-        self.types = types
-        self.ranks: dict[tuple, float] = {}
+    def __init__(self, rows: list, m: int, shared: bool):
+        self.m = m
+        self.shared = shared
+        self.values: dict[int, list[float]] = {}
+        self.ranks: dict[int, list[float]] = {}
         self.spread: dict[tuple, float] = {}
-        by_key: dict[tuple, list[tuple[float, int]]] = {}
+        by_column: dict[int, list[tuple[float, int]]] = {}
         for r in rows:
-            key = tuple(r[k] for k in gk) + (r["_c"],)
-            by_key.setdefault(key, []).append((r["_w"], r["_k"]))
-        for key, values in by_key.items():
+            by_column.setdefault(r["_c"], []).append((r["_w"], r["_k"]))
+        for c, values in by_column.items():
             n = sum(k for _, k in values)
-            below = 0
-            spread = 0.0
-            # Values arrive sorted by Spark's ordering (NaN never occurs here).
+            below, spread = 0, 0.0
+            # Values arrive in Spark's ascending order (no NaN occurs here).
             for w, k in values:
                 rank = below + (k + 1) / 2.0 - (n + 1) / 2.0
-                self.ranks[key + (w,)] = rank
+                self.values.setdefault(c, []).append(float(w))
+                self.ranks.setdefault(c, []).append(rank)
                 spread += k * rank * rank
                 below += k
-            self.spread[key] = spread
+            self.spread[(c,)] = spread
+
+    def _lookup(self, c: int) -> Column:
+        keys, ranks = self.values.get(c, [0.0]), self.ranks.get(c, [0.0])
+        return F.map_from_arrays(F.lit(keys).cast("array<double>"), F.lit(ranks).cast("array<double>"))
 
     def rank_of(self) -> Column:
-        names = self.gk + ["_c", "_w"]
-        entries = []
-        for key, rank in self.ranks.items():
-            fields = [F.lit(v).cast(self.types[n]).alias(n) for v, n in zip(key, names)]
-            entries += [F.struct(*fields), F.lit(rank)]
-        lookup = F.create_map(*entries)
-        probe = F.struct(*[F.col(k) for k in self.gk], F.col("_c"), F.col("_w"))
-        return F.try_element_at(lookup, probe)
+        if self.shared:
+            return F.try_element_at(self._lookup(0), F.col("_w"))
+        maps = F.array(*[self._lookup(c) for c in range(self.m)])
+        return F.try_element_at(F.element_at(maps, F.col("_c") + 1), F.col("_w"))
 
 
 def _small_target_ranks(base: DataFrame, gk: list[str], m: int, mode: str) -> "_TargetRanks | None":
     """Rank the target on the driver when its value counts are few.
 
-    The counts come from one aggregate of the rows by target value (no
-    unpivot): with zero filling every column sees the same target series;
-    with dropping, each column counts the rows where its value is present.
+    Only for ungrouped profiles.  The counts come from one aggregate of the
+    rows by target value (no unpivot): with zero filling every column sees
+    the same target series; with dropping, each column counts the rows
+    where its value is present.
     """
+    if gk:
+        return None
     y = F.col("_y")
     if mode == "zero":
-        per_value = base.groupBy(*gk, zero_filled(y).alias("_w")).agg(F.count(F.lit(1)).alias("_k0"))
+        per_value = base.groupBy(zero_filled(y).alias("_w")).agg(F.count(F.lit(1)).alias("_k0"))
     else:
-        per_value = base.where(_present("_y")).groupBy(*gk, y.alias("_w")).agg(
+        per_value = base.where(_present("_y")).groupBy(y.alias("_w")).agg(
             *[F.count_if(_present(f"_x{i}")).alias(f"_k{i}") for i in range(m)]
         )
-    limit = max(SMALL_TARGET_LIMIT // max(m, 1), 1)
-    rows = per_value.orderBy(*gk, "_w").limit(limit + 1).collect()
-    if len(rows) > limit:
+    rows = per_value.orderBy("_w").limit(SMALL_TARGET_LIMIT + 1).collect()
+    if len(rows) > SMALL_TARGET_LIMIT:
         return None
     tall = []
-    for r in rows:
-        for i in range(m):
+    for i in range(m):
+        for r in rows:
             k = r["_k0"] if mode == "zero" else r[f"_k{i}"]
             if k:
-                tall.append({**{g: r[g] for g in gk}, "_c": i, "_w": r["_w"], "_k": k})
-    # Rows arrive in Spark's order of (groups, target value), so each
-    # (groups, column) series lists its target values in ascending order.
-    types = {f.name: f.dataType for f in per_value.schema.fields}
-    types["_c"] = T.IntegerType()
-    return _TargetRanks(gk, tall, types)
+                tall.append({"_c": i, "_w": r["_w"], "_k": k})
+    return _TargetRanks(tall, m, shared=(mode == "zero"))
 
 
 def _small_target_ranks_from_pairs(pairs: DataFrame, gk: list[str], mode: str) -> "_TargetRanks | None":
-    """As ``_small_target_ranks``, for data already reduced to pair counts."""
+    """As ``_small_target_ranks``, for ungrouped data already reduced to pair counts."""
+    if gk:
+        return None
     sp = _spearman_pairs(pairs, gk, mode)
-    counts = sp.groupBy(*gk, "_c", "_w").agg(F.sum("_k").alias("_k"))
-    rows = counts.orderBy(*gk, "_c", "_w").limit(SMALL_TARGET_LIMIT + 1).collect()
+    counts = sp.groupBy("_c", "_w").agg(F.sum("_k").alias("_k"))
+    rows = counts.orderBy("_c", "_w").limit(SMALL_TARGET_LIMIT + 1).collect()
     if len(rows) > SMALL_TARGET_LIMIT:
         return None
-    return _TargetRanks(gk, rows, {f.name: f.dataType for f in counts.schema.fields})
+    m = 1 + max((r["_c"] for r in rows), default=0)
+    return _TargetRanks(rows, m, shared=False)
 
 
-def _spearman_small_target(spark, ranked: DataFrame, gk: list[str], target: _TargetRanks) -> DataFrame:
+def _spearman_small_target(ranked: DataFrame, gk: list[str], target: _TargetRanks) -> DataFrame:
     keys = gk + ["_c"]
     rank = F.col("_below") + (F.col("_k") + 1) / 2.0 - (F.col("_n") + 1) / 2.0
     x_side = (
@@ -378,13 +412,11 @@ def _spearman_small_target(spark, ranked: DataFrame, gk: list[str], target: _Tar
             F.sum(F.col("_k") * F.col("_rx") * F.col("_rx")).alias("_sxx"),
         )
     )
-    spread = [F.struct(*[F.lit(v).alias(k) for v, k in zip(key, keys)], F.lit(val).alias("_syy"))
-              for key, val in target.spread.items()]
-    if not spread:
-        return x_side.select(*keys, F.lit(None).cast("double").alias("cor_spearman"))
-    y_side = spark.range(1).select(F.inline(F.array(*spread)))
-    return join_on(x_side, F.broadcast(y_side), keys).select(
-        *keys, F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy")).alias("cor_spearman")
+    syy = F.element_at(
+        F.lit([target.spread.get((c,)) for c in range(target.m)]).cast("array<double>"), F.col("_c") + 1
+    )
+    return x_side.select(
+        *keys, F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt(syy)).alias("cor_spearman")
     )
 
 
@@ -469,7 +501,7 @@ def profile_pair_counts(
     ranked = _ranked_values(pairs, [], mode, True, True, True, target_ranks)
     stats = join_on(moments, F.broadcast(_exact_value_stats(ranked, [], True)), ["_c"], "left")
     spearman = (
-        _spearman_small_target(counts.sparkSession, ranked, [], target_ranks)
+        _spearman_small_target(ranked, [], target_ranks)
         if target_ranks is not None
         else _spearman(pairs, ranked, [], mode)
     )
@@ -483,10 +515,18 @@ def profile_pair_counts(
     )
 
 
-def _weighted_moments(pairs: DataFrame) -> DataFrame:
+def _weighted_moments(pairs: DataFrame, gk: list[str] = (), small: bool = True) -> DataFrame:
+    """Moments and Pearson from value counts, in two passes: sums first,
+    then sums of centred products around the means of the first pass.
+
+    A side whose smallest and largest values agree is constant, which
+    makes the standard deviation exactly 0 and the correlation null.
+    """
+    gk = list(gk)
+    keys = gk + ["_c"]
     k, v, w = F.col("_k"), F.col("_v"), F.col("_w")
     both = v.isNotNull() & w.isNotNull()
-    first = pairs.groupBy("_c").agg(
+    first = pairs.groupBy(*keys).agg(
         F.max(v).alias("max"),
         F.min(v).alias("min"),
         F.sum(F.when(v.isNotNull(), k)).alias("_n"),
@@ -505,16 +545,18 @@ def _weighted_moments(pairs: DataFrame) -> DataFrame:
             "_my": F.col("_py") / F.col("_np"),
         }
     )
-    # One row per profiled column: small, so the second pass joins it by broadcast.
-    centred = join_on(pairs, F.broadcast(first.select("_c", "mean", "_mx", "_my")), ["_c"])
+    means = first.select(*keys, "mean", "_mx", "_my")
+    # Ungrouped, this is one row per profiled column and is broadcast; per
+    # group its size follows the data and adaptive execution chooses.
+    centred = join_on(pairs, F.broadcast(means) if small else means, keys)
     dx, px, py = v - F.col("mean"), v - F.col("_mx"), w - F.col("_my")
-    second = centred.groupBy("_c").agg(
+    second = centred.groupBy(*keys).agg(
         F.sum(F.when(v.isNotNull(), k * dx * dx)).alias("_m2"),
         F.sum(F.when(both, k * px * py)).alias("_sxy"),
         F.sum(F.when(both, k * px * px)).alias("_sxx"),
         F.sum(F.when(both, k * py * py)).alias("_syy"),
     )
-    out = join_on(first, F.broadcast(second), ["_c"])
+    out = join_on(first, F.broadcast(second) if small else second, keys)
     constant_x = (F.col("max") == F.col("min")) & ~F.isnan("max")
     constant_pair = ((F.col("_pxmax") == F.col("_pxmin")) & ~F.isnan("_pxmax")) | (
         (F.col("_pymax") == F.col("_pymin")) & ~F.isnan("_pymax")
@@ -529,4 +571,4 @@ def _weighted_moments(pairs: DataFrame) -> DataFrame:
         .when(constant_pair, F.lit(None))
         .otherwise(F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy")))
     )
-    return out.select("_c", "max", "min", "mean", std.alias("std"), pearson_r.alias("cor_pearson"))
+    return out.select(*keys, "max", "min", "mean", std.alias("std"), pearson_r.alias("cor_pearson"))
