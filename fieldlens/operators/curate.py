@@ -86,7 +86,9 @@ def merge_fixes(
     known_reports = curated.select(F.col(key).alias("_known"))
     checked = fx.join(known_reports, fx[key] == F.col("_known"), "left")
     unknown_report = F.col("_known").isNull()
-    unknown_column = (F.col("action") == "set") & ~F.col("_target").isin(*lower_to_name.keys())
+    unknown_column = (F.col("action") == "set") & ~F.coalesce(
+        F.col("_target").isin(*lower_to_name.keys()), F.lit(False)
+    )
     rejected = checked.where(unknown_report | unknown_column).select(
         *fixes.columns,
         F.when(unknown_report, F.lit("unknown report")).otherwise(F.lit("unknown column")).alias("reason"),

@@ -125,3 +125,67 @@ def index_labels(
     """Fit dictionaries on ``fit_on`` (default ``df``) and apply them to ``df``."""
     dictionary = fit_label_dictionary(fit_on if fit_on is not None else df, columns)
     return apply_label_dictionary(df, dictionary, columns, output_columns)
+
+
+def fit_scoped_label_dictionary(df: DataFrame, columns: Sequence[str], scope: str) -> DataFrame:
+    """Label dictionaries fit separately within each value of ``scope``.
+
+    Returns ``(scope, column_name, label, label_index, label_count)``.
+    """
+    tall = df.select(
+        F.col(quoted(scope)).alias("scope"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.col(quoted(c)).cast("string").alias("label"))
+                    for c in columns
+                ]
+            )
+        ),
+    ).where(F.col("label").isNotNull())
+    counts = tall.groupBy("scope", "column_name", "label").agg(F.count(F.lit(1)).alias("label_count"))
+    order = Window.partitionBy("scope", "column_name").orderBy(F.desc("label_count"), F.asc("label"))
+    return counts.select(
+        "scope", "column_name", "label",
+        (F.row_number().over(order) - 1).cast("double").alias("label_index"), "label_count",
+    )
+
+
+def apply_scoped_label_dictionary(
+    df: DataFrame, dictionary: DataFrame, columns: Sequence[str], scope: str,
+    output_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Index each row's labels with the dictionary of its scope; null and
+    unseen labels get the scope's number of labels."""
+    output_columns = list(output_columns or [f"{c}Index" for c in columns])
+    entries = dictionary.where(F.col("column_name").isin(*columns))
+    small = entries.limit(INLINE_LABEL_LIMIT + 1).collect()
+    if len(small) > INLINE_LABEL_LIMIT:
+        n_labels = entries.groupBy("scope", "column_name").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+        out = df
+        for c, o in zip(columns, output_columns):
+            d = entries.where(F.col("column_name") == c).select(
+                F.col("scope").alias("_scope"), F.col("label").alias("_label"), F.col("label_index").alias("_idx")
+            )
+            n = n_labels.where(F.col("column_name") == c).select(F.col("scope").alias("_nscope"), "_n")
+            keep = [F.col(quoted(x)) for x in out.columns]
+            out = (
+                out.join(d, (F.col(quoted(scope)) == F.col("_scope")) & (F.col(quoted(c)).cast("string") == F.col("_label")), "left")
+                .join(n, F.col(quoted(scope)) == F.col("_nscope"), "left")
+                .select(*keep, F.coalesce(F.col("_idx"), F.col("_n"), F.lit(0.0)).alias(o))
+            )
+        return out
+    by_scope: dict[tuple[str, str], list[tuple[str, float]]] = {}
+    for r in small:
+        by_scope.setdefault((r["scope"], r["column_name"]), []).append((r["label"], float(r["label_index"])))
+    scopes = sorted({s for s, _ in by_scope})
+    exprs = {}
+    for c, o in zip(columns, output_columns):
+        branches = None
+        for s in scopes:
+            labels = by_scope.get((s, c), [])
+            idx = _inline_index(F.col(quoted(c)), labels, len(labels))
+            cond = F.col(quoted(scope)) == F.lit(s)
+            branches = F.when(cond, idx) if branches is None else branches.when(cond, idx)
+        exprs[o] = branches.otherwise(F.lit(0.0)) if branches is not None else F.lit(0.0)
+    return df.withColumns(exprs)
