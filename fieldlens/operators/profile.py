@@ -309,7 +309,9 @@ def _ranked_values(
             )
         )
     stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    counts = stacked.groupBy(*gk, "_c", "_kind", "_val").agg(F.sum("_k").alias("_k"), F.sum("_s").alias("_s"))
+    counts = _materialized(
+        stacked.groupBy(*gk, "_c", "_kind", "_val").agg(F.sum("_k").alias("_k"), F.sum("_s").alias("_s"))
+    )
     return running_counts(counts, gk + ["_c", "_kind"], "_val", "_k", small_keys=small)
 
 

@@ -16,7 +16,9 @@ every bucket holds about the same number of distinct values:
 
 The edges only affect load balance, never the result.  Input is a table
 with one row per ``(keys..., value)`` and a row count, so heavy ties were
-already absorbed by map-side aggregation.
+already absorbed by map-side aggregation.  When a size check shows every
+series is small enough for one task, a single window pass replaces the
+value ranges.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from fieldlens.operators.util import join_on, quoted
 
 # Number of value ranges each series is cut into.
 DEFAULT_BUCKETS = 64
+# A series with at most this many distinct values is ranked by one window
+# partition (one task sorts it); larger series are cut into value ranges.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def running_counts(
@@ -49,6 +54,19 @@ def running_counts(
     """
     keys = list(keys)
     kcols = [F.col(quoted(k)) for k in keys]
+    # Size check: the largest series decides whether one task per series
+    # is safe.  This reads only the (already aggregated) value counts.
+    largest = df.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+    if largest <= SINGLE_TASK_ROWS:
+        series = Window.partitionBy(*kcols)
+        return df.select(
+            "*",
+            F.coalesce(
+                F.sum(F.col(weight)).over(series.orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ).alias("_below"),
+            F.sum(F.col(weight)).over(series).alias("_n"),
+        )
     fractions = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*kcols).agg(
         F.percentile_approx(F.col(value), fractions, buckets * 8).alias("_edges")

@@ -180,3 +180,23 @@ def test_profile_of_counts_equals_profile_of_rows(spark):
     from_counts = profile_pair_counts(counts, ["x"]).collect()
     from_rows = profile(df, ["x"], "y", exact=True).collect()
     assert not rows_close(from_rows, from_counts)
+
+
+@pytest.mark.parametrize("mode", ["zero", "drop"])
+def test_value_range_path_against_brute_force(spark, monkeypatch, mode):
+    import fieldlens.operators.ranks as ranks
+
+    monkeypatch.setattr(ranks, "SINGLE_TASK_ROWS", 0)
+    rng = random.Random(21)
+    rows = [(rng.choice([None, float("nan"), rng.randint(-50, 50) / 4.0, rng.random()]), float(rng.randint(0, 2)))
+            for _ in range(800)]
+    rows = [(x if not (isinstance(x, float) and math.isnan(x)) else None, y) for x, y in rows]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(6)
+    (got,) = profile(df, ["x"], "y", exact=True, spearman_nulls=mode).collect()
+    want = brute_force([r[0] for r in rows], [r[1] for r in rows], mode)
+    for key, w in want.items():
+        assert close(got[key], w, 1e-9), (key, got[key], w)
+    (grouped,) = profile(df.withColumn("g", F.lit("a")), ["x"], "y", group_by=["g"], exact=True,
+                         spearman_nulls=mode).drop("g").collect()
+    for key, w in want.items():
+        assert close(grouped[key], w, 1e-9), (key, grouped[key], w)
