@@ -71,9 +71,13 @@ def as_double(c, data_type: T.DataType) -> Column:
     raise TypeError(f"cannot profile a column of type {data_type.simpleString()} as a number")
 
 
+# White space removed by ``trimmed`` (the characters regular expressions call \s).
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(c) -> Column:
     """Text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def is_missing_marker(c) -> Column:
