@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 # (compared after trimming white space).
 MISSING_MARKERS = ("NA", "")
 
-NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 NAN_TEXT = r"^\s*[+-]?(?i:nan)\s*$"
 POSITIVE_INFINITY_TEXT = r"^\s*\+?(?i:infinity)\s*$"
 NEGATIVE_INFINITY_TEXT = r"^\s*-(?i:infinity)\s*$"

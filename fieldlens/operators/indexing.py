@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from fieldlens.operators.util import quoted
 
 # Dictionaries up to this many labels (all columns together) are inlined
-# into the plan as map literals.
-INLINE_LABEL_LIMIT = 20_000
-
-DICTIONARY_COLUMNS = ("column_name", "label", "label_index", "label_count")
+# into the plan as map literals; Spark looks map literals up by scanning
+# their keys, so larger dictionaries are joined instead.
+INLINE_LABEL_LIMIT = 512
 
 
 def fit_label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
