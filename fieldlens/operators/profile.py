@@ -38,11 +38,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldlens.functions.numeric_text import as_double, normalized_zero, zero_filled
+from fieldlens.operators import ranks
 from fieldlens.operators.ranks import running_counts
 from fieldlens.operators.util import join_on, quoted
 from fieldlens.session import checkpoint_root
@@ -158,6 +159,13 @@ def profile(
         # scan of the input, materialized once for all branches.
         pairs = _materialized(_pair_counts(base, gk, m))
         spearman = "cor_spearman" in wanted
+        largest = pairs.groupBy(*gk, "_c").agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
+        if (largest or 0) <= ranks.SINGLE_TASK_ROWS:
+            # Size check passed: every series fits one task, so one window
+            # pass per series gives all statistics without joins.
+            parts.append(_series_window_stats(pairs, gk, wanted, mode))
+            return _finish(df, parts, gk, group_by, names, wanted, small)
+        frame = pairs.select(*gk, "_c").distinct() if gk else None
         moments_wanted = [s for s in wanted if s in _MOMENT_STATS]
         if moments_wanted:
             parts.append(_weighted_moments(pairs, gk, small).select(*gk, "_c", *moments_wanted))
@@ -173,12 +181,21 @@ def profile(
                 parts.append(_spearman_small_target(ranked, gk, target_ranks))
             elif spearman:
                 parts.append(_spearman(pairs, ranked, gk, mode))
+    return _finish(df, parts, gk, group_by, names, wanted, small, frame if ranked_stats else None)
+
+
+def _finish(df, parts, gk, group_by, names, wanted, small, frame=None) -> DataFrame:
+    """Join the statistic parts per (groups, column) and name the columns.
+
+    ``frame`` lists the (groups, column) keys present in the data, used for
+    grouped profiles whose parts may each miss some keys.
+    """
+    m = len(names)
     if not gk:
         # Every column gets a row, even when the table has no rows at all.
         parts.insert(0, df.sparkSession.range(m).select(F.col("id").cast("int").alias("_c")))
-    elif not moment_stats:
-        # Each group has a row per column in the pair counts.
-        parts.insert(0, pairs.select(*gk, "_c").distinct())
+    elif frame is not None and len(parts) > 1:
+        parts.insert(0, frame)
     stats = parts[0]
     for part in parts[1:]:
         stats = join_on(stats, F.broadcast(part) if small else part, gk + ["_c"], "left")
@@ -194,6 +211,98 @@ def profile(
     )
 
 
+def _series_window_stats(pairs: DataFrame, gk: list[str], wanted: list[str], mode: str) -> DataFrame:
+    """All statistics of each (groups, column) series in one partitioning.
+
+    The pair counts are distributed by series; window functions over the
+    series (ordered by x, by y and by the Spearman values) give average
+    ranks, running counts and means, and a final aggregate on the same
+    partitioning sums them.  Only used when a size check bounds every
+    series, since each series is sorted by one task.
+    """
+    keys = gk + ["_c"]
+    k, v, w = F.col("_k"), F.col("_v"), F.col("_w")
+    series = Window.partitionBy(*keys)
+    both = v.isNotNull() & w.isNotNull()
+
+    def total(expr):
+        return F.sum(expr).over(series)
+
+    def average_rank(order: Column, weight: Column) -> Column:
+        spec = series.orderBy(order)
+        upto = F.sum(weight).over(spec.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        peers = F.sum(weight).over(spec.rangeBetween(Window.currentRow, Window.currentRow))
+        return upto - peers + (peers + 1) / 2.0
+
+    if mode == "zero":
+        xs, ys, ks = zero_filled(v), zero_filled(w), k
+    else:
+        valid = _present("_v") & _present("_w")
+        xs, ys, ks = v, w, F.when(valid, k).otherwise(F.lit(0))
+    kv = F.when(v.isNotNull(), k).otherwise(F.lit(0))
+    by_x = series.orderBy(v)
+    cols = {
+        "_ks": ks,
+        "_ns": total(ks),
+        "_rx": average_rank(xs, ks),
+        "_ry": average_rank(ys, ks),
+        "_nv": total(kv),
+        "_cum": F.sum(kv).over(by_x.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_new": v.isNotNull() & ~F.lag(v).over(by_x).eqNullSafe(v),
+        "_mean": total(F.when(v.isNotNull(), k * v)) / total(kv),
+        "_np": total(F.when(both, k)),
+        "_mx": total(F.when(both, k * v)) / total(F.when(both, k)),
+        "_my": total(F.when(both, k * w)) / total(F.when(both, k)),
+    }
+    windowed = pairs.select(*keys, "_v", "_w", "_k", *[e.alias(n) for n, e in cols.items()])
+    rx = F.col("_rx") - (F.col("_ns") + 1) / 2.0
+    ry = F.col("_ry") - (F.col("_ns") + 1) / 2.0
+    dx, px, py = v - F.col("_mean"), v - F.col("_mx"), w - F.col("_my")
+    present_x = v.isNotNull()
+    aggs = {
+        "max": F.max(v),
+        "min": F.min(v),
+        "_n": F.first("_nv"),
+        "_sum": F.sum(F.when(present_x, k * v)),
+        "_m2": F.sum(F.when(present_x, k * dx * dx)),
+        "_np": F.first("_np"),
+        "_sxy": F.sum(F.when(both, k * px * py)),
+        "_sxx": F.sum(F.when(both, k * px * px)),
+        "_syy": F.sum(F.when(both, k * py * py)),
+        "_pxmax": F.max(F.when(both, v)),
+        "_pxmin": F.min(F.when(both, v)),
+        "_pymax": F.max(F.when(both, w)),
+        "_pymin": F.min(F.when(both, w)),
+        "_rxy": F.sum(F.col("_ks") * rx * ry),
+        "_rxx": F.sum(F.col("_ks") * rx * rx),
+        "_ryy": F.sum(F.col("_ks") * ry * ry),
+        "distinct": F.count_if(F.col("_new")).cast("double"),
+    }
+    for q, p in QUANTILE_POINTS:
+        threshold = F.expr(f"(_nv * {p} + 9999) div 10000")
+        aggs[q] = F.min(F.when(present_x & (F.col("_cum") >= threshold), v))
+    stats = windowed.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
+
+    constant_x = (F.col("max") == F.col("min")) & ~F.isnan("max")
+    constant_pair = ((F.col("_pxmax") == F.col("_pxmin")) & ~F.isnan("_pxmax")) | (
+        (F.col("_pymax") == F.col("_pymin")) & ~F.isnan("_pymax")
+    )
+    finished = {
+        "mean": F.col("_sum") / F.col("_n"),
+        "std": F.when(F.col("_n") < 2, F.lit(None))
+        .when(constant_x, F.lit(0.0))
+        .otherwise(F.sqrt(F.col("_m2") / (F.col("_n") - 1))),
+        "cor_pearson": F.when((F.col("_np") < 2) | constant_pair, F.lit(None)).otherwise(
+            F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy"))
+        ),
+        "cor_spearman": F.try_divide(F.col("_rxy"), F.sqrt("_rxx") * F.sqrt("_ryy")),
+    }
+    out = [F.col(c) for c in keys]
+    for s in wanted:
+        out.append((finished[s] if s in finished else F.col(s)).alias(s))
+    return stats.select(*out)
+
+
 def _moments(base: DataFrame, gk: list[str], m: int, wanted: list[str], rsd: float, accuracy: int) -> DataFrame:
     """Moments, Pearson and sketches per (groups, column).
 
