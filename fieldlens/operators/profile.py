@@ -605,7 +605,11 @@ def profile_pair_counts(
         normalized_zero(F.col("y").cast("double")).alias("_w"),
         F.col("count").cast("long").alias("_k"),
     ).where(F.col("_c").isNotNull())
-    pairs = pairs.groupBy("_c", "_v", "_w").agg(F.sum("_k").alias("_k"))
+    pairs = _materialized(pairs.groupBy("_c", "_v", "_w").agg(F.sum("_k").alias("_k")))
+    largest = pairs.groupBy("_c").agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
+    if (largest or 0) <= ranks.SINGLE_TASK_ROWS:
+        stats = _series_window_stats(pairs, [], list(STATISTICS), mode)
+        return _finish(counts, [stats], [], [], names, list(STATISTICS), True)
 
     moments = _weighted_moments(pairs)
     target_ranks = _small_target_ranks_from_pairs(pairs, [], mode)
