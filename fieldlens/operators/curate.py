@@ -18,12 +18,19 @@ from fieldlens.functions.numeric_text import as_double, text_to_double, trimmed
 from fieldlens.operators.util import quoted
 
 
+def _earliest_known(column: str, arrival: str):
+    """The column's value in the earliest copy that has one (copies of a
+    report agree, but a copy may have lost a value)."""
+    c = F.col(quoted(column))
+    return F.min_by(c, F.when(c.isNotNull(), F.col(quoted(arrival))))
+
+
 def dedupe_reports(df: DataFrame, key: str = "obs_id", arrival: str = "received_at") -> DataFrame:
     """One row per report id: the report's station and observation time,
     its first and last arrival and its number of copies."""
     return df.groupBy(key).agg(
-        F.min_by("station_id", arrival).alias("station_id"),
-        F.min_by("obs_ts", arrival).alias("obs_ts"),
+        _earliest_known("station_id", arrival).alias("station_id"),
+        _earliest_known("obs_ts", arrival).alias("obs_ts"),
         F.min(arrival).alias("first_received_at"),
         F.max(arrival).alias("last_received_at"),
         F.count(F.lit(1)).alias("copies"),
@@ -40,8 +47,9 @@ def curate_reports(
 ) -> DataFrame:
     """One row per report with its earliest arrival; measures as double.
 
-    Values come from the earliest copy (copies of a report agree except
-    for the arrival time).  Text columns pass through exactly as written.
+    Each value comes from the earliest copy that has one (copies of a
+    report agree except for the arrival time, but a copy may have lost a
+    value).  Text columns pass through exactly as written.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     value_cols = list(passthrough) + list(numeric_columns) + list(text_columns)
@@ -53,11 +61,9 @@ def curate_reports(
         *[F.col(quoted(c)) for c in text_columns],
     )
     first = typed.groupBy(key).agg(
-        F.min(arrival).alias(arrival),
-        F.min_by(F.struct(*[F.col(quoted(c)) for c in value_cols]), F.col(arrival)).alias("_first"),
+        F.min(arrival).alias(arrival), *[_earliest_known(c, arrival).alias(c) for c in value_cols]
     )
-    return first.select(key, *[F.col("_first").getField(c).alias(c) for c in passthrough], arrival,
-                        *[F.col("_first").getField(c).alias(c) for c in list(numeric_columns) + list(text_columns)])
+    return first.select(key, *passthrough, arrival, *numeric_columns, *text_columns)
 
 
 def merge_fixes(

@@ -168,3 +168,118 @@ SELECT column_name, max(x) AS "max", min(x) AS "min", avg(x) AS mean, stddev_sam
        CASE WHEN var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS cor_pearson,
        CASE WHEN var_pop(rx) = 0 OR var_pop(ry) = 0 THEN NULL ELSE corr(rx, ry) END AS cor_spearman
 FROM ranked GROUP BY column_name"""
+
+
+def _profile_sql(base: str, columns: list[str], groups: list[str] = ()) -> str:
+    """Eleven-statistic profile of ``columns`` against ``y`` from a CTE
+    ``base`` holding the group columns, y and the columns as doubles."""
+    g = list(groups)
+    gsel = "".join(f"{c}, " for c in g)
+    part = ", ".join(g + ["column_name"])
+    names = ", ".join(columns)
+    return f"""
+WITH {base},
+tall AS (SELECT * FROM base UNPIVOT INCLUDE NULLS (x FOR column_name IN ({names}))),
+z AS (SELECT *, CASE WHEN x IS NULL OR isnan(x) THEN 0.0 ELSE x END AS zx,
+             CASE WHEN y IS NULL OR isnan(y) THEN 0.0 ELSE y END AS zy FROM tall),
+ranked AS (
+  SELECT *,
+    rank() OVER (PARTITION BY {part} ORDER BY zx) + (count(*) OVER (PARTITION BY {part}, zx) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY {part} ORDER BY zy) + (count(*) OVER (PARTITION BY {part}, zy) - 1) / 2.0 AS ry,
+    row_number() OVER (PARTITION BY {part} ORDER BY x NULLS LAST) AS pos,
+    count(x) OVER (PARTITION BY {part}) AS n
+  FROM z)
+SELECT {gsel}column_name, max(x) AS "max", min(x) AS "min", avg(x) AS mean,
+       CASE WHEN count(x) < 2 THEN NULL WHEN bool_or(NOT isfinite(x)) THEN 'NaN'::DOUBLE
+            ELSE stddev_samp(x) FILTER (WHERE isfinite(x)) END AS std,
+       min(x) FILTER (WHERE pos = ceil(0.1 * n)) AS quantile_10,
+       min(x) FILTER (WHERE pos = ceil(0.5 * n)) AS median,
+       min(x) FILTER (WHERE pos = ceil(0.9 * n)) AS quantile_90,
+       min(x) FILTER (WHERE pos = ceil(0.99 * n)) AS quantile_99,
+       CAST(count(DISTINCT CASE WHEN x = 0 THEN 0.0 ELSE x END) AS DOUBLE) AS "distinct",
+       CASE WHEN bool_or(x IS NOT NULL AND y IS NOT NULL AND (NOT isfinite(x) OR NOT isfinite(y)))
+              THEN 'NaN'::DOUBLE
+            WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) < 2
+              OR var_pop(x) FILTER (WHERE y IS NOT NULL) = 0
+              OR var_pop(y) FILTER (WHERE x IS NOT NULL) = 0 THEN NULL
+            ELSE corr(x, y) END AS cor_pearson,
+       CASE WHEN count(*) < 2 OR var_pop(rx) = 0 OR var_pop(ry) = 0 THEN NULL ELSE corr(rx, ry) END
+         AS cor_spearman
+FROM ranked GROUP BY {gsel}column_name"""
+
+
+def _label_index(label: str, alias: str) -> str:
+    # Index of a label column: descending count, ties by label; null gets the label count.
+    return f"""
+{alias}_dict AS (SELECT {label} AS label,
+                 CAST(row_number() OVER (ORDER BY count(*) DESC, {label}) - 1 AS DOUBLE) AS idx
+                 FROM observations WHERE {label} IS NOT NULL GROUP BY {label}),
+{alias}_n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM {alias}_dict)"""
+
+
+def _indexed(label: str, alias: str) -> str:
+    return f"coalesce((SELECT idx FROM {alias}_dict d WHERE d.label = o.{label}), (SELECT n FROM {alias}_n))"
+
+
+_ALL_MEASURES = ["MinTemp", "MaxTemp", "Rainfall", "Evaporation", "Sunshine", "WindGustSpeed", "WindSpeed9am",
+                 "WindSpeed3pm", "Humidity9am", "Humidity3pm", "Pressure9am", "Pressure3pm", "Cloud9am", "Cloud3pm",
+                 "Temp9am", "Temp3pm", "RISK_MM"]
+_TEXT = {"Rainfall", "Evaporation", "Sunshine", "WindGustSpeed", "WindSpeed9am", "WindSpeed3pm", "RISK_MM"}
+
+
+def _measure(c: str) -> str:
+    return text_to_double(f"o.{c}") if c in _TEXT else f"CAST(o.{c} AS DOUBLE)"
+
+
+# Exact profile of all measures and both rain indexes against the rain-tomorrow index.
+ALL_COLUMNS_PROFILE_SQL = _profile_sql(
+    _label_index("RainToday", "today") + "," + _label_index("RainTomorrow", "tomorrow") + ",\nbase AS (SELECT "
+    + _indexed("RainTomorrow", "tomorrow") + " AS y, "
+    + ", ".join(f"{_measure(c)} AS {c}" for c in _ALL_MEASURES)
+    + f", {_indexed('RainToday', 'today')} AS RainTodayIndex, {_indexed('RainTomorrow', 'tomorrow')} AS RainTomorrowIndex"
+    + " FROM observations o)",
+    _ALL_MEASURES + ["RainTodayIndex", "RainTomorrowIndex"],
+)
+
+_JOB = ["MinTemp", "MaxTemp", "Rainfall", "WindGustSpeed"]
+
+# The prepared columns against next-day rainfall as the target.
+NUMERIC_TARGET_PROFILE_SQL = _profile_sql(
+    _label_index("RainToday", "today") + "," + _label_index("RainTomorrow", "tomorrow") + ",\nbase AS (SELECT "
+    + _measure("RISK_MM") + " AS y, " + ", ".join(f"{_measure(c)} AS {c}" for c in _JOB)
+    + f", {_indexed('RainToday', 'today')} AS RainTodayIndex, {_indexed('RainTomorrow', 'tomorrow')} AS RainTomorrowIndex"
+    + " FROM observations o)",
+    _JOB + ["RainTodayIndex", "RainTomorrowIndex"],
+)
+
+# Station attributes of each report against the rain-tomorrow index.
+STATION_ATTRIBUTES_PROFILE_SQL = _profile_sql(
+    _label_index("RainTomorrow", "tomorrow") + ",\nbase AS (SELECT " + _indexed("RainTomorrow", "tomorrow")
+    + " AS y, s.latitude, s.longitude, s.elevation_m FROM observations o LEFT JOIN stations s USING (station_id))",
+    ["latitude", "longitude", "elevation_m"],
+)
+
+# The four main measures per station (exact values satisfy every sketch bound).
+PER_STATION_PROFILE_SQL = _profile_sql(
+    _label_index("RainTomorrow", "tomorrow") + ",\nbase AS (SELECT o.station_id, " + _indexed("RainTomorrow", "tomorrow")
+    + " AS y, " + ", ".join(f"{_measure(c)} AS {c}" for c in _JOB)
+    + " FROM observations o WHERE o.station_id IS NOT NULL)",
+    _JOB,
+    ["station_id"],
+)
+
+# The four main measures per station region and UTC calendar month.
+PER_REGION_MONTH_PROFILE_SQL = _profile_sql(
+    _label_index("RainTomorrow", "tomorrow") + ",\nbase AS (SELECT s.region, "
+    + "CAST(date_trunc('month', make_timestamp(epoch_us(o.obs_ts))) AS DATE) AS month, "
+    + _indexed("RainTomorrow", "tomorrow") + " AS y, " + ", ".join(f"{_measure(c)} AS {c}" for c in _JOB)
+    + " FROM observations o JOIN stations s USING (station_id))",
+    _JOB,
+    ["region", "month"],
+)
+
+# One row per report id with its first and last arrival and number of copies.
+REPORT_COPIES_SQL = """
+SELECT obs_id, arg_min(station_id, received_at) AS station_id, arg_min(obs_ts, received_at) AS obs_ts,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS copies
+FROM observations GROUP BY obs_id"""

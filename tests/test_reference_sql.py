@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from fieldlens.plans import column_stats, labels, lineitem, preparation
+from fieldlens.plans import column_stats, curation, labels, lineitem, preparation
 from fieldlens.plans import reference_sql as R
 from tests.helpers import rows_close
 
@@ -21,6 +21,16 @@ CASES = [
     ("corr_spearman", R.MEASURE_SPEARMAN_SQL, column_stats.corr_spearman),
     ("cast_failure_summary", R.TEXT_CELL_OUTCOMES_SQL, preparation.cast_failure_summary),
     ("flagship_lineitem_profile", R.LINE_PROFILE_SQL, lineitem.flagship_lineitem_profile),
+    ("profile_all_columns_exact", R.ALL_COLUMNS_PROFILE_SQL, column_stats.profile_all_columns_exact),
+    ("profile_all_columns", R.ALL_COLUMNS_PROFILE_SQL, column_stats.profile_all_columns),
+    ("profile_numeric_target", R.NUMERIC_TARGET_PROFILE_SQL, column_stats.profile_numeric_target),
+    ("profile_with_station_attributes", R.STATION_ATTRIBUTES_PROFILE_SQL, column_stats.profile_with_station_attributes),
+    ("dedupe_observations", R.REPORT_COPIES_SQL, curation.dedupe_observations),
+]
+
+GROUPED = [
+    ("profile_per_station", R.PER_STATION_PROFILE_SQL, column_stats.profile_per_station, 2),
+    ("profile_per_region_month", R.PER_REGION_MONTH_PROFILE_SQL, column_stats.profile_per_region_month, 3),
 ]
 
 
@@ -40,6 +50,16 @@ def test_job_matches_reference_sql(spark, data_root, folder, name, sql, job):
     assert not rows_close(expected, actual, tol=1e-9), name
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,job,keys", GROUPED, ids=[c[0] for c in GROUPED])
+def test_grouped_job_matches_reference_sql(spark, data_root, folder, name, sql, job, keys):
+    tables_dir = os.path.join(data_root, folder)
+    expected = _duck(tables_dir).sql(sql).fetchall()
+    actual = job(spark, tables_dir).collect()
+    assert len(expected) == len(actual)
+    assert not rows_close(expected, actual, key=-keys, tol=1e-9), name
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_label_dictionary_matches_reference_sql(spark, data_root, folder):
     tables_dir = os.path.join(data_root, folder)
