@@ -283,3 +283,35 @@ REPORT_COPIES_SQL = """
 SELECT obs_id, arg_min(station_id, received_at) AS station_id, arg_min(obs_ts, received_at) AS obs_ts,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS copies
 FROM observations GROUP BY obs_id"""
+
+_CAST = ["MinTemp", "MaxTemp", "Rainfall", "WindGustSpeed", "WindSpeed9am", "WindSpeed3pm", "Humidity9am",
+         "Humidity3pm", "Pressure9am", "Pressure3pm", "Cloud9am", "Cloud3pm", "Temp9am", "Temp3pm", "RISK_MM"]
+
+# Every report with the fifteen measures as double.
+MEASURES_AS_DOUBLE_SQL = "SELECT obs_id, received_at, " + ", ".join(
+    f"{_measure(c)} AS {c}" for c in _CAST
+) + " FROM observations o"
+
+# Temperatures and rainfall with null and NaN as 0.0.
+ZERO_FILLED_SQL = "SELECT obs_id, received_at, " + ", ".join(
+    f"CASE WHEN {e} IS NULL OR isnan({e}) THEN 0.0 ELSE {e} END AS {c}"
+    for c, e in [("MinTemp", "o.MinTemp"), ("MaxTemp", "o.MaxTemp"), ("Temp9am", "o.Temp9am"),
+                 ("Temp3pm", "o.Temp3pm"), ("Rainfall", "(" + _measure("Rainfall") + ")")]
+) + " FROM observations o"
+
+# Every report with both rain labels indexed over the whole table.
+RAIN_INDEXES_SQL = (
+    "WITH " + _label_index("RainToday", "today") + "," + _label_index("RainTomorrow", "tomorrow")
+    + "\nSELECT obs_id, received_at, RainToday, RainTomorrow, "
+    + _indexed("RainToday", "today") + " AS RainTodayIndex, "
+    + _indexed("RainTomorrow", "tomorrow") + " AS RainTomorrowIndex FROM observations o"
+)
+
+# Text measure cells that are neither numbers nor missing markers.
+FAILED_CELLS_SQL = """
+WITH t AS (SELECT * FROM observations UNPIVOT INCLUDE NULLS
+             (raw_text FOR column_name IN (Rainfall, Evaporation, Sunshine, WindGustSpeed, WindSpeed9am,
+                                           WindSpeed3pm, RISK_MM)))
+SELECT obs_id, received_at, column_name, raw_text FROM t
+WHERE raw_text IS NOT NULL AND regexp_replace(raw_text, '^\\s+|\\s+$', '', 'g') NOT IN ('NA', '')
+  AND (""" + text_to_double("raw_text") + ") IS NULL"

@@ -60,6 +60,44 @@ def test_grouped_job_matches_reference_sql(spark, data_root, folder, name, sql,
     assert not rows_close(expected, actual, key=-keys, tol=1e-9), name
 
 
+ROW_CASES = [
+    ("cast_to_double", R.MEASURES_AS_DOUBLE_SQL, preparation.cast_to_double),
+    ("fill_null_zero", R.ZERO_FILLED_SQL, preparation.fill_null_zero),
+    ("string_index_apply", R.RAIN_INDEXES_SQL, labels.string_index_apply),
+    ("cast_failures", R.FAILED_CELLS_SQL, preparation.cast_failures),
+]
+
+
+def _canonical(rows):
+    out = []
+    for r in rows:
+        values = []
+        for v in r:
+            v = _naive(v)
+            if isinstance(v, float) and v != v:
+                v = "nan"
+            values.append(repr(v))
+        out.append(tuple(values))
+    return sorted(out)
+
+
+def _naive(v):
+    import datetime
+
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,job", ROW_CASES, ids=[c[0] for c in ROW_CASES])
+def test_row_job_matches_reference_sql(spark, data_root, folder, name, sql, job):
+    tables_dir = os.path.join(data_root, folder)
+    expected = _canonical(_duck(tables_dir).sql(sql).fetchall())
+    actual = _canonical(job(spark, tables_dir).collect())
+    assert expected == actual, name
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_label_dictionary_matches_reference_sql(spark, data_root, folder):
     tables_dir = os.path.join(data_root, folder)
