@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     # stages are sized from it rather than from a fixed partition count.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
+    # Profiles materialize their value counts with checkpoint(); let Spark
+    # remove those files once the DataFrames that use them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
