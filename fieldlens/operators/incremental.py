@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.numeric_text import as_double
-from fieldlens.operators.indexing import apply_label_dictionary
+from fieldlens.operators.indexing import apply_label_dictionary, number_labels
 from fieldlens.operators.profile import profile_pair_counts
 from fieldlens.operators.util import quoted
 from fieldlens.session import checkpoint_root
@@ -103,10 +103,7 @@ def profile_from_state(
         .groupBy("column_name", "label")
         .agg(F.sum("count").alias("label_count"))
     )
-    order = Window.partitionBy("column_name").orderBy(F.desc("label_count"), F.asc("label"))
-    dictionary = label_counts.select(
-        "column_name", "label", (F.row_number().over(order) - 1).cast("double").alias("label_index"), "label_count"
-    )
+    dictionary = number_labels(label_counts)
     target_index = f"{target_label}{index_suffix}"
     indexed = apply_label_dictionary(
         merged.withColumn(target_label, F.col("target_label")),

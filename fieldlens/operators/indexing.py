@@ -23,7 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldlens.operators import ranks
 from fieldlens.operators.util import quoted
+from fieldlens.session import checkpoint_root
 
 # Dictionaries up to this many labels (all columns together) are inlined
 # into the plan as map literals; Spark looks map literals up by scanning
@@ -46,12 +48,60 @@ def fit_label_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     ).where(F.col("label").isNotNull())
     counts = tall.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("label_count"))
-    order = Window.partitionBy("column_name").orderBy(F.desc("label_count"), F.asc("label"))
-    return counts.select(
-        "column_name",
-        "label",
-        (F.row_number().over(order) - 1).cast("double").alias("label_index"),
-        "label_count",
+    return number_labels(counts)
+
+
+def number_labels(counts: DataFrame) -> DataFrame:
+    """Number each column's labels by descending count, then label.
+
+    Input: ``(column_name, label, label_count)``; output adds
+    ``label_index`` (0.0, 1.0, ...).
+
+    Size check first: when every column has at most
+    ``ranks.SINGLE_TASK_ROWS`` distinct labels, one window partition per
+    column does it.  Otherwise the labels are sorted globally (range
+    partitioned, so no task holds a whole column), the sorted table is
+    checkpointed so its partitions are fixed, and each label's position is
+    its partition's offset plus its place within the partition.
+    """
+    largest = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= ranks.SINGLE_TASK_ROWS:
+        order = Window.partitionBy("column_name").orderBy(F.desc("label_count"), F.asc("label"))
+        return counts.select(
+            "column_name",
+            "label",
+            (F.row_number().over(order) - 1).cast("double").alias("label_index"),
+            "label_count",
+        )
+    checkpoint_root(counts.sparkSession)
+    ordered = (
+        counts.orderBy("column_name", F.desc("label_count"), F.asc("label"))
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    # Row ids hold the partition in the upper bits and the place within it below.
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = sorted(
+        (r["_part"], r["_rows"])
+        for r in ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    )
+    offsets, total = {}, 0
+    for p, n in sizes:
+        offsets[p] = total
+        total += n
+    offset_of = F.element_at(
+        F.map_from_arrays(F.lit([p for p, _ in sizes]).cast("array<long>"),
+                          F.lit([offsets[p] for p, _ in sizes]).cast("array<long>")),
+        part,
+    )
+    positioned = ordered.withColumn("_pos", offset_of + place)
+    starts = {r["column_name"]: r["_start"] for r in positioned.groupBy("column_name").agg(F.min("_pos").alias("_start")).collect()}
+    start_of = F.element_at(
+        F.map_from_arrays(F.lit(list(starts)).cast("array<string>"), F.lit(list(starts.values())).cast("array<long>")),
+        F.col("column_name"),
+    )
+    return positioned.select(
+        "column_name", "label", (F.col("_pos") - start_of).cast("double").alias("label_index"), "label_count"
     )
 
 
@@ -143,11 +193,15 @@ def fit_scoped_label_dictionary(df: DataFrame, columns: Sequence[str], scope: st
         ),
     ).where(F.col("label").isNotNull())
     counts = tall.groupBy("scope", "column_name", "label").agg(F.count(F.lit(1)).alias("label_count"))
-    order = Window.partitionBy("scope", "column_name").orderBy(F.desc("label_count"), F.asc("label"))
-    return counts.select(
-        "scope", "column_name", "label",
-        (F.row_number().over(order) - 1).cast("double").alias("label_index"), "label_count",
+    # Number within each (scope, column) by treating the pair as the series.
+    keyed = counts.select(
+        F.to_json(F.struct("scope", "column_name")).alias("_series"), "scope", F.col("column_name").alias("_column"),
+        "label", "label_count",
     )
+    numbered = number_labels(keyed.withColumnRenamed("_series", "column_name"))
+    return numbered.join(
+        keyed.select(F.col("_series").alias("column_name"), "scope", "_column").distinct(), "column_name"
+    ).select("scope", F.col("_column").alias("column_name"), "label", "label_index", "label_count")
 
 
 def apply_scoped_label_dictionary(

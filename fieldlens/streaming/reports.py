@@ -13,13 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlens.functions.numeric_text import as_double, cell_class, normalized_zero
+from fieldlens.operators.indexing import number_labels
 from fieldlens.operators.profile import QUANTILE_POINTS
 from fieldlens.operators.util import quoted
 
@@ -121,10 +122,7 @@ def running_label_counts(stream: DataFrame, label_columns: Sequence[str]) -> Dat
 
 def _dictionary_snapshot_writer(folder: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        order = Window.partitionBy("column_name").orderBy(F.desc("label_count"), F.asc("label"))
-        current = batch.select(
-            "column_name", "label", (F.row_number().over(order) - 1).cast("double").alias("label_index"), "label_count"
-        )
+        current = number_labels(batch).select("column_name", "label", "label_index", "label_count")
         current.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
 
     return write

@@ -35,3 +35,17 @@ def test_join_path_for_large_dictionaries(spark, monkeypatch):
     dictionary = fit_label_dictionary(df, ["rain"])
     got = sorted((r["rain"] or "", r["rainIndex"]) for r in apply_label_dictionary(df, dictionary, ["rain"]).collect())
     assert got == [("", 3.0), ("NA", 1.0), ("No", 0.0), ("No", 0.0), ("No", 0.0), ("Yes", 2.0)]
+
+
+def test_sorted_numbering_path_matches_window(spark, monkeypatch):
+    import random
+
+    import fieldlens.operators.ranks as ranks
+
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "b", "c"]), f"L{rng.randint(0, 60)}") for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g string, lab string").repartition(5)
+    by_window = sorted(tuple(r) for r in fit_label_dictionary(df, ["g", "lab"]).collect())
+    monkeypatch.setattr(ranks, "SINGLE_TASK_ROWS", 0)
+    by_sort = sorted(tuple(r) for r in fit_label_dictionary(df, ["g", "lab"]).collect())
+    assert by_window == by_sort
