@@ -158,6 +158,8 @@ def start_cast_quarantine(
     types = {f.name: f.dataType for f in stream.schema.fields}
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Both outputs read the micro-batch; keep it for the batch's duration.
+        batch.persist()
         main = batch.select(
             *[F.col(quoted(c)) for c in carry], *[as_double(F.col(quoted(c)), types[c]).alias(c) for c in numeric]
         )
@@ -167,6 +169,7 @@ def start_cast_quarantine(
         ).where(cell_class(F.col("raw_text")) == "failed")
         main.write.mode("overwrite").parquet(f"{main_dir}/batch={batch_id:012d}")
         failed.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id:012d}")
+        batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -184,12 +187,14 @@ def start_dedupe(
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         first = batch.groupBy(key).agg(
             F.min_by(F.struct(*[F.col(quoted(c)) for c in keep]), F.col(arrival)).alias("_row"),
             F.min(arrival).alias(arrival),
         ).select(key, *[F.col("_row").getField(c).alias(c) for c in keep], arrival)
         earliest = batch.agg(F.min(arrival)).first()[0]
         if earliest is None:
+            batch.unpersist()
             return
         emitted = _existing_table(spark, table_dir)
         if emitted is not None:
@@ -199,6 +204,7 @@ def start_dedupe(
             ).select(key)
             first = first.join(recent, key, "left_anti")
         first.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
+        batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
