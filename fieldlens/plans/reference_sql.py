@@ -315,3 +315,20 @@ WITH t AS (SELECT * FROM observations UNPIVOT INCLUDE NULLS
 SELECT obs_id, received_at, column_name, raw_text FROM t
 WHERE raw_text IS NOT NULL AND regexp_replace(raw_text, '^\\s+|\\s+$', '', 'g') NOT IN ('NA', '')
   AND (""" + text_to_double("raw_text") + ") IS NULL"
+
+# Spearman's rho with the rain-tomorrow index over rows where both sides are present.
+MEASURE_SPEARMAN_COMPLETE_ROWS_SQL = _MIXED_PAIRS + """,
+z AS (SELECT column_name, x, y FROM t
+      WHERE x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)),
+ranked AS (
+  SELECT column_name,
+         rank() OVER (PARTITION BY column_name ORDER BY x)
+           + (count(*) OVER (PARTITION BY column_name, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY column_name ORDER BY y)
+           + (count(*) OVER (PARTITION BY column_name, y) - 1) / 2.0 AS ry
+  FROM z)
+SELECT n.column_name,
+       CASE WHEN count(rx) < 2 OR var_pop(rx) = 0 OR var_pop(ry) = 0 THEN NULL ELSE corr(rx, ry) END
+         AS cor_spearman
+FROM (SELECT unnest(['MinTemp','Temp3pm','Humidity3pm','Pressure3pm','Rainfall','WindGustSpeed'])
+      AS column_name) n LEFT JOIN ranked USING (column_name) GROUP BY 1"""
