@@ -242,3 +242,26 @@ def apply_scoped_label_dictionary(
             branches = F.when(cond, idx) if branches is None else branches.when(cond, idx)
         exprs[o] = branches.otherwise(F.lit(0.0)) if branches is not None else F.lit(0.0)
     return df.withColumns(exprs)
+
+
+def dictionary_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two label dictionaries of the same columns.
+
+    One row per column and label seen in either: both indexes and counts
+    (null where absent) and a status: ``new`` (only after), ``vanished``
+    (only before), ``moved`` (index changed) or ``same``.
+    """
+    b = before.select("column_name", "label", F.col("label_index").alias("before_index"),
+                      F.col("label_count").alias("before_count"))
+    a = after.select("column_name", "label", F.col("label_index").alias("after_index"),
+                     F.col("label_count").alias("after_count"))
+    joined = b.join(a, ["column_name", "label"], "full_outer")
+    status = (
+        F.when(F.col("before_index").isNull(), F.lit("new"))
+        .when(F.col("after_index").isNull(), F.lit("vanished"))
+        .when(F.col("before_index") != F.col("after_index"), F.lit("moved"))
+        .otherwise(F.lit("same"))
+    )
+    return joined.select(
+        "column_name", "label", "before_index", "after_index", "before_count", "after_count", status.alias("status")
+    )

@@ -49,3 +49,29 @@ def test_sorted_numbering_path_matches_window(spark, monkeypatch):
     monkeypatch.setattr(ranks, "SINGLE_TASK_ROWS", 0)
     by_sort = sorted(tuple(r) for r in fit_label_dictionary(df, ["g", "lab"]).collect())
     assert by_window == by_sort
+
+
+def test_dictionary_drift_against_brute_force(spark):
+    from collections import Counter
+
+    from fieldlens.operators.indexing import dictionary_drift
+
+    before_rows = ["No", "No", "Yes", "NA", "NA", "NA", None]
+    after_rows = ["No", "No", "No", "Yes", "Yes", "yes"]
+
+    def ranks(values):
+        counts = Counter(v for v in values if v is not None)
+        ordered = sorted(counts, key=lambda v: (-counts[v], v))
+        return {v: (float(i), counts[v]) for i, v in enumerate(ordered)}
+
+    rb, ra = ranks(before_rows), ranks(after_rows)
+    before = fit_label_dictionary(spark.createDataFrame([(v,) for v in before_rows], "rain string"), ["rain"])
+    after = fit_label_dictionary(spark.createDataFrame([(v,) for v in after_rows], "rain string"), ["rain"])
+    got = {r["label"]: r for r in dictionary_drift(before, after).collect()}
+    assert set(got) == set(rb) | set(ra)
+    for label, r in got.items():
+        b, a = rb.get(label), ra.get(label)
+        assert (r["before_index"], r["before_count"]) == (b if b else (None, None))
+        assert (r["after_index"], r["after_count"]) == (a if a else (None, None))
+        want = "new" if b is None else "vanished" if a is None else "moved" if a[0] != b[0] else "same"
+        assert r["status"] == want, label
