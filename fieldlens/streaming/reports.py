@@ -183,7 +183,12 @@ def start_dedupe(
     Within a micro-batch copies collapse by aggregation; reports emitted by
     earlier batches are looked up in the output table, reading only the
     ``REPEAT_WINDOW`` before the batch's earliest arrival, so the state
-    consulted stays bounded however long the stream runs.
+    consulted stays bounded however long the stream runs.  Spark's
+    ``dropDuplicatesWithinWatermark`` would bound state the same way, but
+    within one micro-batch it keeps whichever copy reaches the operator
+    first after the shuffle, not the earliest arrival.  Each batch writes
+    its own folder (overwritten if the batch is replayed), so a restart
+    neither loses nor repeats a report.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
