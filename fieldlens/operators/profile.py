@@ -225,8 +225,12 @@ def _series_window_stats(pairs: DataFrame, gk: list[str], wanted: list[str], mod
     series = Window.partitionBy(*keys)
     both = v.isNotNull() & w.isNotNull()
 
+    by_x = series.orderBy(v)
+
     def total(expr):
-        return F.sum(expr).over(series)
+        # Whole-series sums over the same ordering as the running counts, so
+        # they share its sort instead of needing one of their own.
+        return F.sum(expr).over(by_x.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def average_rank(order: Column, weight: Column) -> Column:
         spec = series.orderBy(order)
@@ -240,7 +244,6 @@ def _series_window_stats(pairs: DataFrame, gk: list[str], wanted: list[str], mod
         valid = _present("_v") & _present("_w")
         xs, ys, ks = v, w, F.when(valid, k).otherwise(F.lit(0))
     kv = F.when(v.isNotNull(), k).otherwise(F.lit(0))
-    by_x = series.orderBy(v)
     cols = {
         "_ks": ks,
         "_ns": total(ks),
