@@ -211,6 +211,31 @@ def _finish(df, parts, gk, group_by, names, wanted, small, frame=None) -> DataFr
     )
 
 
+def _zero_filled_rank(v: Column, k: Column, by_x, total) -> Column:
+    """Average rank of ``x`` with null and NaN counted as 0.0, from the raw
+    ordering of ``x`` (nulls first, NaN last), so no second sort is needed.
+
+    Null and NaN rows join the zeros; values above zero move up by the NaN
+    rows (which the raw order puts last); values below zero move down by the
+    null rows (which it puts first).
+    """
+    nulls = total(F.when(v.isNull(), k))
+    nans = total(F.when(F.isnan(v), k))
+    negatives = total(F.when(v < 0, k))
+    zeros = total(F.when(v == 0, k))
+    upto = F.sum(k).over(by_x.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    peers = F.sum(k).over(by_x.rangeBetween(Window.currentRow, Window.currentRow))
+    zero_group = F.coalesce(negatives, F.lit(0)) + (
+        F.coalesce(zeros, F.lit(0)) + F.coalesce(nulls, F.lit(0)) + F.coalesce(nans, F.lit(0)) + 1
+    ) / 2.0
+    below_raw = upto - peers
+    return (
+        F.when(v.isNull() | F.isnan(v) | (v == 0), zero_group)
+        .when(v < 0, below_raw - F.coalesce(nulls, F.lit(0)) + (peers + 1) / 2.0)
+        .otherwise(below_raw + F.coalesce(nans, F.lit(0)) + (peers + 1) / 2.0)
+    )
+
+
 def _series_window_stats(pairs: DataFrame, gk: list[str], wanted: list[str], mode: str) -> DataFrame:
     """All statistics of each (groups, column) series in one partitioning.
 
@@ -239,15 +264,17 @@ def _series_window_stats(pairs: DataFrame, gk: list[str], wanted: list[str], mod
         return upto - peers + (peers + 1) / 2.0
 
     if mode == "zero":
-        xs, ys, ks = zero_filled(v), zero_filled(w), k
+        ys, ks = zero_filled(w), k
+        x_rank = _zero_filled_rank(v, k, by_x, total)
     else:
         valid = _present("_v") & _present("_w")
-        xs, ys, ks = v, w, F.when(valid, k).otherwise(F.lit(0))
+        ys, ks = w, F.when(valid, k).otherwise(F.lit(0))
+        x_rank = average_rank(v, ks)
     kv = F.when(v.isNotNull(), k).otherwise(F.lit(0))
     cols = {
         "_ks": ks,
         "_ns": total(ks),
-        "_rx": average_rank(xs, ks),
+        "_rx": x_rank,
         "_ry": average_rank(ys, ks),
         "_nv": total(kv),
         "_cum": F.sum(kv).over(by_x.rangeBetween(Window.unboundedPreceding, Window.currentRow)),

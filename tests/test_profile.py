@@ -200,3 +200,23 @@ def test_value_range_path_against_brute_force(spark, monkeypatch, mode):
                          spearman_nulls=mode).drop("g").collect()
     for key, w in want.items():
         assert close(grouped[key], w, 1e-9), (key, grouped[key], w)
+
+
+@pytest.mark.parametrize("mode", ["zero", "drop"])
+@pytest.mark.parametrize("seed", [5, 6])
+def test_spearman_with_nan_and_infinity_against_brute_force(spark, mode, seed):
+    rng = random.Random(seed)
+    pool = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -1.5, 2.0, 3.25]
+    rows = [(rng.choice(pool + [rng.randint(-5, 5) / 2.0]), rng.choice([None, float("nan"), 0.0, 1.0, 2.0, -1.0]))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "x double, y double").repartition(3)
+    (got,) = profile(df, ["x"], "y", spearman_nulls=mode, statistics=["cor_spearman"]).collect()
+    xs = pd.Series([r[0] for r in rows], dtype="float64")
+    ys = pd.Series([r[1] for r in rows], dtype="float64")
+    if mode == "zero":
+        xr, yr = xs.fillna(0.0), ys.fillna(0.0)
+    else:
+        keep = xs.notna() & ys.notna()
+        xr, yr = xs[keep], ys[keep]
+    want = float(np.corrcoef(xr.rank(), yr.rank())[0, 1])
+    assert close(got["cor_spearman"], want, 1e-9)
