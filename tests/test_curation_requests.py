@@ -7,6 +7,7 @@ T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _reports(spark):
+    # Reports and fixes in these tests are made up for the test.
     rows = [
         (1, 10, T0, T0 + dt.timedelta(hours=3), "1.5", "Yes"),
         (1, 10, T0, T0 + dt.timedelta(hours=1), "1.5", "Yes"),

@@ -6,6 +6,7 @@ from fieldlens.functions.numeric_text import cell_class, text_to_double, zero_fi
 
 
 def test_text_rule(spark):
+    # Measurement texts made up for the test, many deliberately malformed.
     cases = {
         " 1.5 ": 1.5, "1e3": 1000.0, "3.2e0": 3.2, "-0.5": -0.5, ".5": 0.5, "3.": 3.0, "+2": 2.0,
         "NA": None, "": None, "1,5": None, "-": None, "?": None, "TRACE": None, "n/a": None,
