@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.llm.components import connected_components
 from fieldlens.llm.tables import stored, text_key, text_of
-from fieldlens.llm.word_arrays import Words, mixed, text_slices
+from fieldlens.llm.word_arrays import Words, mixed, span_hashes, text_slices
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
@@ -50,10 +50,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         if end - begin >= SHINGLE:
             yield np.unique(windows[begin : end - SHINGLE + 1])
         elif end > begin:
-            short = np.uint64(end - begin)
-            for value in words.hashes[begin:end]:
-                short = mixed(np.array([short * np.uint64(31) + value], np.uint64))[0]
-            yield np.array([short], np.uint64)
+            yield span_hashes(words.hashes, np.array([begin]), np.array([end]))
         else:
             yield np.zeros(0, np.uint64)
 
@@ -67,11 +64,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
-    """A 64-bit key of each band's hashes and its number."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
-        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """For each row of minimal hashes, a 64-bit key of each band's hashes and its number."""
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signatures), 1))
+    for place in range(ROWS):
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + signatures[:, place::ROWS])
     return keys
 
 
@@ -204,20 +201,16 @@ def _signed(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            nodes, sizes, bands, low = [], [], [], []
-            for shingles in shingle_sets(batch.column("text")):
-                sizes.append(len(shingles))
-                if len(shingles):
-                    least = signature(shingles)
-                    mark = mixed(np.array([shingles.sum(), np.bitwise_xor.reduce(mixed(shingles))], np.uint64))
-                    nodes.append(int((mark[0] ^ (mark[1] << np.uint64(1))).astype(np.int64)))
-                    bands.append(band_keys(least).astype(np.int64))
-                    low.append((least & 255).astype(np.uint8).tobytes())
-                else:
-                    nodes.append(None)
-                    bands.append(None)
-                    low.append(None)
-            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(low, pa.binary())]
+            sets = list(shingle_sets(batch.column("text")))
+            sizes = np.array([len(s) for s in sets])
+            empty = sizes == 0
+            least = np.stack([signature(s) for s in sets])
+            sums = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
+            mixes = np.array([np.bitwise_xor.reduce(s * s) for s in sets], np.uint64)
+            nodes = mixed(mixed(sums) + mixes).astype(np.int64)
+            bands = pa.FixedSizeListArray.from_arrays(pa.array(band_keys(least).astype(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
+            low = pa.array([row.tobytes() for row in (least & 255).astype(np.uint8)], pa.binary())
+            columns = [pa.array(nodes, mask=empty), pa.array(sizes), bands, low]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *columns], ["doc_id", "text_key", "node", "size", "bands", "signature"])
 
     rows = docs.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))

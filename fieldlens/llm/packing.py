@@ -10,10 +10,11 @@ Each task packs its own documents, in groups of bounded size, and reads them onc
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from fieldlens.llm.tables import text_of
 EVEN = 1024
 # Tokens that are packed together; this bounds a task's memory.
 GROUP_TOKENS = 1 << 21
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 600_000
 
 
 class Piece(NamedTuple):
@@ -46,6 +47,40 @@ class Piece(NamedTuple):
         return len(self.ids) // 4
 
 
+def _byte_ranks(model: dict) -> dict[bytes, int] | None:
+    """The vocabulary of a byte-level BPE model as bytes, if ids follow the order of merges.
+
+    Such files write visible bytes as themselves and the others as characters from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    as_byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    vocabulary = model["vocab"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    ids = [vocabulary[left + right] for left, right in merges]
+    if ids != sorted(ids):
+        return None
+    known = {vocabulary[c]: bytes([b]) for c, b in as_byte.items()}
+    known |= {i: bytes(as_byte[c] for c in left + right) for i, (left, right) in zip(ids, merges)}
+    return {piece: i for i, piece in known.items()}
+
+
+class _Words(dict):
+    """Ids of strings that follow a space, encoded when first asked for.
+
+    None marks strings with white space at an end, or nothing but it: next to the space, that
+    may belong to one token with it."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes | None:
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        apart = word and not word[0].isspace() and not word[-1].isspace()
+        self[word] = ids = self.encode(" " + word) if apart else None
+        return ids
+
+
 class Encoder:
     """Token ids of a byte-level BPE tokenizer, as bytes of little-endian 32-bit integers.
 
@@ -54,33 +89,33 @@ class Encoder:
     Texts with other white space beside a space, or with a special token's string, are encoded whole.
     """
 
-    _whole = re.compile(r"\s\x20|\x20\s")
+    # How byte-level BPE cuts texts before it merges bytes.
+    _pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, tokenizer_json: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        cut: list[list[str] | None] = []
-        for text in texts:
-            if self._whole.search(text) or any(s in text for s in self.special):
-                cut.append(None)
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + r for r in rest]])
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = list({s for strings in cut if strings for s in strings if s not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        get = self.known.__getitem__
-        whole = iter(self._encode([t for t, strings in zip(texts, cut) if strings is None]))
-        return [next(whole) if strings is None else b"".join(map(get, strings)) for strings in cut]
+        ranks = _byte_ranks(json.loads(tokenizer_json)["model"])
+        if ranks:
+            # For single words this gives the same ids in a tenth of the time.
+            encode = tiktoken.Encoding("words", pat_str=self._pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            self.words = _Words(lambda word: np.array(encode(word), "<u4").tobytes())
+        else:
+            self.words = _Words(self._encode)
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        first, *rest = text.split(" ")
+        if not first[-1:].isspace() and not any(s in text for s in self.special):
+            ids = list(map(self.words.__getitem__, rest))
+            if None not in ids:
+                return b"".join([self._encode(first), *ids])
+        return self._encode(text)
 
 
 def balanced(pieces: list[Piece], length: int) -> tuple[list[list[Piece]], list[Piece]]:
@@ -186,7 +221,7 @@ def pack_documents(
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
                 full = []
-                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist())):
+                for doc, ids in zip(part.column(0).to_pylist(), map(encode, part.column(1).to_pylist())):
                     piece = Piece(doc, 0, memoryview(ids + end), len(ids) // 4 + 1)
                     for _ in range(piece.size // length):
                         head, piece = piece.split(length)
