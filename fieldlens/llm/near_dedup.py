@@ -29,17 +29,18 @@ from fieldlens.llm.word_arrays import Words, mixed, span_hashes, text_slices
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
-BATCH = 24
-MISS = 1e-6
+# Signature positions after which the posterior is looked at. Those of the bands come first.
+CHECKPOINTS = (24, 48, 96, 144, 256, 512)
+MISS = 1e-4
 # Members of a band compared in one group. A larger band is dealt into blocks, and its groups
 # are pairs of blocks, so a task's memory stays bounded.
 GROUP = 2000
 # Pairs per member that one round confirms; each further round takes eight times as many.
-FIRST_PAIRS = 4
+FIRST_PAIRS = 2
 
 _random = np.random.default_rng(5)
-_FACTORS = _random.integers(0, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**31, (CHECKPOINTS[-1], 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 2**32, (CHECKPOINTS[-1], 1), dtype=np.uint32)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,9 +59,9 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The minimal hash of the set under each of the fixed random orders."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
-    for begin in range(0, len(low), 4096):
-        np.minimum(least, (low[begin : begin + 4096] * _FACTORS + _SHIFTS).min(axis=1), out=least)
+    least = np.full(CHECKPOINTS[-1], 2**32 - 1, np.uint32)
+    for begin in range(0, len(low), 1024):
+        np.minimum(least, (low[begin : begin + 1024] * _FACTORS + _SHIFTS).min(axis=1), out=least)
     return least
 
 
@@ -68,19 +69,19 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     """For each row of minimal hashes, a 64-bit key of each band's hashes and its number."""
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signatures), 1))
     for place in range(ROWS):
-        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + signatures[:, place::ROWS])
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + signatures[:, place : BANDS * ROWS : ROWS])
     return keys
 
 
 @cache
 def least_matches(threshold: float, miss: float = MISS) -> tuple[int, ...]:
-    """After each batch, the matches a pair needs to stay.
+    """At each checkpoint, the matches that a pair needs to stay.
 
     With a uniform prior, the similarity after m matches of n has a beta posterior, and the
     chance that it is above t equals that of at most m successes in n + 1 trials of chance t.
     """
     needed = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in CHECKPOINTS:
         chance, m = 0.0, -1
         while chance < miss:
             m += 1
@@ -96,19 +97,20 @@ def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, band: int, threshold
     which it agrees. The smaller set must be large enough for the threshold.
     """
     n, left, right, matches = len(sizes), [], [], []
-    step = max(1, 200_000 // n)
+    step = max(1, 100_000 // n)
     for begin in range(0, n - 1, step):
         a, b = np.triu_indices(min(step, n - begin), 1, n - begin)
         a, b = a + begin, b + begin
         keep = np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b])
         a, b = a[keep], b[keep]
         count = np.zeros(len(a), np.int32)
-        for k, needed in enumerate(least_matches(threshold)):
-            at = slice(k * BATCH, (k + 1) * BATCH)
+        for before, end, needed in zip((0, *CHECKPOINTS), CHECKPOINTS, least_matches(threshold)):
+            at = slice(before, end)
             count += (signatures[a, at] == signatures[b, at]).sum(axis=1, dtype=np.int32)
             keep = count >= needed
             a, b, count = a[keep], b[keep], count[keep]
-        agree = (signatures[a] == signatures[b]).reshape(-1, BANDS, ROWS).all(axis=2)
+        banded = signatures[:, : BANDS * ROWS]
+        agree = (banded[a] == banded[b]).reshape(-1, BANDS, ROWS).all(axis=2)
         first = agree.argmax(axis=1) == band
         left.append(a[first])
         right.append(b[first])
@@ -156,7 +158,7 @@ def _pairs_of_round(members: DataFrame, threshold: float, round_: int) -> DataFr
             if group.num_rows < 2:
                 continue
             nodes, labels, sizes = (np.asarray(group.column(c)) for c in ("node", "label", "size"))
-            signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, CHECKPOINTS[-1])
             a, b = likely_pairs(signatures, sizes, group.column("band")[0].as_py(), threshold)
             quota = FIRST_PAIRS * len(nodes)
             begin, end = (quota * (8**r - 1) // 7 for r in (round_, round_ + 1))
