@@ -227,7 +227,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             found = [s.tobytes() for s in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
 
-    texts = docs.select("text", text_key(F.col("text")).alias("text_key")).join(nodes, "text_key")
+    # Always a shuffled join, so that plan and memory are the same at every size.
+    texts = docs.select("text", text_key(F.col("text")).alias("text_key")).join(nodes.hint("merge"), "text_key")
     return texts.groupBy("node").agg(F.first("text").alias("text")).mapInArrow(sets, "node long, shingles binary")
 
 
@@ -253,8 +254,9 @@ def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     )
     in_bands = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = stored(in_bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared-bands")
-    banded = nodes.select("node", "size", "signature", F.posexplode("bands").alias("band", "key"))
-    members = stored(banded.join(shared, "key"), "band-members")
+    # Signatures are wide, so they are joined to the few rows in shared bands only.
+    placed = stored(in_bands.join(shared, "key"), "band-places")
+    members = stored(placed.join(nodes.select("node", "size", "signature"), "node"), "band-members")
 
     links, labels, sets, round_ = None, None, None, 0
     while True:
