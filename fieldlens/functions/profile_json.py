@@ -46,7 +46,9 @@ def profile_to_json(statistics: Sequence[str] = STATISTICS) -> Column:
 
 def parsed_json(text: Column) -> Column:
     """Variant of ``text`` when it is a JSON object, else null."""
-    v = F.try_parse_json(F.regexp_replace(text, r"^\s+|\s+$", ""))
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    # Only numbers with an exponent are parsed as doubles; others lose the sign of zero.
+    v = F.try_parse_json(F.regexp_replace(trimmed, r"(:\s*-0(?:\.0+)?)(?=[\s,}])", "$1E0"))
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 

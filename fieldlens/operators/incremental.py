@@ -75,7 +75,8 @@ def store_batches(counts: DataFrame, state_dir: str, batch: str) -> None:
         # from data that no longer depends on the files being replaced.
         fresh = kept.unionByName(fresh).checkpoint()
     (
-        fresh.repartition("batch_month")
+        # Rows of a month go together, but a large month is split into several tasks.
+        fresh.hint("rebalance", F.col("batch_month"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_month")

@@ -73,6 +73,11 @@ PROFILE_SCHEMA = T.StructType(
 SPEARMAN_NULL_MODES = ("zero", "drop")
 
 
+def _is_constant(highest: str, lowest: str) -> Column:
+    """One finite value throughout; infinite values have no deviation that could be 0."""
+    return (F.col(highest) == F.col(lowest)) & ~F.isnan(highest) & (F.abs(F.col(highest)) != float("inf"))
+
+
 def spearman_null_mode(value: str | None) -> str:
     """Normalise a ``spearman_nulls`` setting; null means ``zero``."""
     mode = "zero" if value is None else str(value).strip().lower()
@@ -286,10 +291,8 @@ def _series_window_stats(pairs: DataFrame, gk: list[str], wanted: list[str], mod
         aggs[q] = F.min(F.when(present_x & (F.col("_cum") >= threshold), v))
     stats = windowed.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
 
-    constant_x = (F.col("max") == F.col("min")) & ~F.isnan("max")
-    constant_pair = ((F.col("_pxmax") == F.col("_pxmin")) & ~F.isnan("_pxmax")) | (
-        (F.col("_pymax") == F.col("_pymin")) & ~F.isnan("_pymax")
-    )
+    constant_x = _is_constant("max", "min")
+    constant_pair = _is_constant("_pxmax", "_pxmin") | _is_constant("_pymax", "_pymin")
     finished = {
         "mean": F.col("_sum") / F.col("_n"),
         "std": F.when(F.col("_n") < 2, F.lit(None))
@@ -675,10 +678,8 @@ def _weighted_moments(pairs: DataFrame, gk: list[str] = (), small: bool = True)
         F.sum(F.when(both, k * py * py)).alias("_syy"),
     )
     out = join_on(first, F.broadcast(second) if small else second, keys)
-    constant_x = (F.col("max") == F.col("min")) & ~F.isnan("max")
-    constant_pair = ((F.col("_pxmax") == F.col("_pxmin")) & ~F.isnan("_pxmax")) | (
-        (F.col("_pymax") == F.col("_pymin")) & ~F.isnan("_pymax")
-    )
+    constant_x = _is_constant("max", "min")
+    constant_pair = _is_constant("_pxmax", "_pxmin") | _is_constant("_pymax", "_pymin")
     std = (
         F.when(F.col("_n") < 2, F.lit(None))
         .when(constant_x, F.lit(0.0))

@@ -3,6 +3,7 @@ latest stored profile per column and drift against it."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,12 +86,20 @@ def new_history_rows(history: DataFrame, profiles: DataFrame, dataset: str, targ
     )
 
 
-def append_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the profiling job once and append its profiles to a history
-    table; returns the appended rows as stored."""
+def append_profile_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Run the profiling job once and append its profiles to the history kept in
+    ``history_dir``; returns the appended rows as stored.
+
+    The table ``profile_history`` is where the history starts, so ids are new to both.
+    Without ``history_dir`` the rows go to a new folder below the checkpoint folder."""
     history = read_table(spark, tables_dir, "profile_history")
+    target_dir = history_dir or new_work_dir(spark, "profile_history_appended")
+    try:
+        history = history.select("profile_id", "run_id").union(spark.read.parquet(target_dir).select("profile_id", "run_id"))
+    except AnalysisException:
+        pass  # the first run
     _, table = profile_and_annotate(prepare_observations(observations(spark, tables_dir)))
     rows = new_history_rows(history, table, "observations", TARGET)
-    target_dir = new_work_dir(spark, "profile_history_appended")
+    run_id = rows.first()["run_id"]
     rows.write.mode("append").parquet(target_dir)
-    return spark.read.parquet(target_dir)
+    return spark.read.parquet(target_dir).where(F.col("run_id") == run_id)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlens.operators import prepare
 from fieldlens.plans.weather import CAST_MEASURES, JOB_MEASURES, RAIN_LABELS, TEXT_MEASURES, read_table
+from fieldlens.session import new_work_dir
 
 
 def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,10 +30,16 @@ def fill_null_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.fill_null_zero(prepare.cast_to_double(obs, ["Rainfall"]), cols)
 
 
-def cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text measure cells that are neither numbers nor missing markers."""
+def cast_failures(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Text measure cells that are neither numbers nor missing markers.
+
+    They are written to a folder of this run's own below ``quarantine_dir``, by default below
+    the checkpoint folder, and returned as written."""
     obs = read_table(spark, tables_dir, "observations")
-    return prepare.cast_failures(obs, TEXT_MEASURES, ["obs_id", "received_at"])
+    failed = prepare.cast_failures(obs, TEXT_MEASURES, ["obs_id", "received_at"])
+    target = f"{quarantine_dir}/run-{uuid.uuid4().hex}" if quarantine_dir else new_work_dir(spark, "cast_failures")
+    failed.write.parquet(target)
+    return spark.read.schema(failed.schema).parquet(target)
 
 
 def cast_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_json_round_trip_is_bit_exact(spark):
     (row,) = back.collect()
     for got, want in zip(row, ODD_PROFILE):
         if isinstance(want, float):
-            assert (math.isnan(got) and math.isnan(want)) or (got == want and math.copysign(1, got) == math.copysign(1, want) or got == want)
+            assert (math.isnan(got) and math.isnan(want)) or (got == want and math.copysign(1, got) == math.copysign(1, want))
         else:
             assert got == want
 
