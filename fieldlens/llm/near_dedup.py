@@ -6,10 +6,10 @@ posterior distribution of their similarity, given the matches so far, tells whet
 still reach the threshold; if that has become less likely than the chosen miss probability,
 the pair is dropped. Survivors are confirmed on their full shingle sets.
 
-Documents with the same set are one node throughout. In a band that many documents share, the
-likeliest pairs go first; the next ones are only looked at between documents that the confirmed
-links have not yet joined. So large groups of copies take few confirmations, and no link that
-could join two groups is left out.
+Documents with the same set are one node throughout. In a band that many documents share, each
+is first confirmed with its smallest partner, which is nearly the same one in all bands. Further
+pairs are only looked at between documents that the confirmed links have not yet joined. So large
+groups of copies take few confirmations, and no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ MISS = 1e-4
 # Members of a band compared in one group. A larger band is dealt into blocks, and its groups
 # are pairs of blocks, so a task's memory stays bounded.
 GROUP = 2000
-# Pairs per member that one round confirms; each further round takes eight times as many.
-FIRST_PAIRS = 2
+# Pairs of a group that the first round confirms besides those with smallest partners.
+FIRST_PAIRS = 16
+# Pairs per member that the second round confirms; each further round takes eight times as many.
+NEXT_PAIRS = 2
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**31, (CHECKPOINTS[-1], 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -90,13 +92,16 @@ def least_matches(threshold: float, miss: float = MISS) -> tuple[int, ...]:
     return tuple(needed)
 
 
-def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs that survive every batch, likeliest first.
+def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions of all pairs that survive every batch, and how many of them lead.
 
-    ``signatures`` has the low byte of each minimal hash. A pair is left to the first band in
-    which it agrees. The smaller set must be large enough for the threshold.
+    Those between a member and the smallest one that seems to reach the threshold with it come
+    first, then the others, likeliest first. ``signatures`` has the low byte of each minimal
+    hash. A pair is left to the first band in which it agrees. The smaller set must be large
+    enough for the threshold.
     """
     n, left, right, matches = len(sizes), [], [], []
+    partner = np.full(n, n)
     step = max(1, 100_000 // n)
     for begin in range(0, n - 1, step):
         a, b = np.triu_indices(min(step, n - begin), 1, n - begin)
@@ -109,6 +114,9 @@ def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, band: int, threshold
             count += (signatures[a, at] == signatures[b, at]).sum(axis=1, dtype=np.int32)
             keep = count >= needed
             a, b, count = a[keep], b[keep], count[keep]
+        alike = count >= threshold * CHECKPOINTS[-1]
+        np.minimum.at(partner, b[alike], a[alike])
+        np.minimum.at(partner, a[alike], b[alike])
         banded = signatures[:, : BANDS * ROWS]
         agree = (banded[a] == banded[b]).reshape(-1, BANDS, ROWS).all(axis=2)
         first = agree.argmax(axis=1) == band
@@ -116,10 +124,11 @@ def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, band: int, threshold
         right.append(b[first])
         matches.append(count[first])
     if not left:
-        return np.zeros(0, int), np.zeros(0, int)
+        return np.zeros(0, int), np.zeros(0, int), 0
     a, b = np.concatenate(left), np.concatenate(right)
-    order = np.lexsort((b, a, -np.concatenate(matches)))
-    return a[order], b[order]
+    leading = (partner[a] == b) | (partner[b] == a)
+    order = np.lexsort((b, a, -np.concatenate(matches), ~leading))
+    return a[order], b[order], int(leading.sum())
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -159,9 +168,9 @@ def _pairs_of_round(members: DataFrame, threshold: float, round_: int) -> DataFr
                 continue
             nodes, labels, sizes = (np.asarray(group.column(c)) for c in ("node", "label", "size"))
             signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, CHECKPOINTS[-1])
-            a, b = likely_pairs(signatures, sizes, group.column("band")[0].as_py(), threshold)
-            quota = FIRST_PAIRS * len(nodes)
-            begin, end = (quota * (8**r - 1) // 7 for r in (round_, round_ + 1))
+            a, b, leading = likely_pairs(signatures, sizes, group.column("band")[0].as_py(), threshold)
+            ends = [leading + FIRST_PAIRS + NEXT_PAIRS * len(nodes) * (8**r - 1) // 7 for r in (round_ - 1, round_) if r >= 0]
+            begin, end = ends if round_ else (0, *ends)
             apart = labels[a] != labels[b]
             key = group.column("key")[0].as_py()
             now = np.flatnonzero(apart[begin:end]) + begin

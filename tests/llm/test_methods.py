@@ -3,6 +3,7 @@
 import re
 from math import log2
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +128,16 @@ def test_large_bands_are_split(spark, monkeypatch):
     assert {r.component_id for r in got} == {0, len(texts), len(texts) + 1}
     kept = near_dedup.drop_near_duplicates(documents(spark, [*texts, None, prose(6, 50)]))
     assert sorted(r.doc_id for r in kept.collect()) == [0, len(texts), len(texts) + 1]
+
+
+def test_copies_are_first_compared_with_one_of_them():
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 2**64, 950, dtype=np.uint64)
+    sets = [np.concatenate([common, rng.integers(0, 2**64, 50, dtype=np.uint64)]) for _ in range(40)]
+    least = np.stack([near_dedup.signature(s) for s in sets])
+    keys = near_dedup.band_keys(least)[:, 0]
+    group = least[keys == max(keys, key=list(keys).count)]
+    assert len(group) > 10
+    a, b, leading = near_dedup.likely_pairs((group & 255).astype(np.uint8), np.full(len(group), 1000), 0, 0.85)
+    assert len(set(zip(a, b))) == len(a) == len(group) * (len(group) - 1) // 2
+    assert leading == len(group) - 1 and set(a[:leading]) == {0}
