@@ -286,8 +286,9 @@ def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str
             involved = found.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
             sets = stored(_full_sets(texts, stored(nodes.join(involved, "node").select("node", "text_key"), "involved")), "full-sets")
         new = stored(_confirmed(found.where("b is not null").select("a", "b").distinct(), sets, percent), "links")
-        links = new if links is None else links.union(new)
-        labels = connected_components(links)
+        if links is None or not new.isEmpty():
+            links = new if links is None else links.union(new)
+            labels = connected_components(links)
         open_keys = found.where("b is null").select("key").distinct()
         if open_keys.isEmpty():
             break
