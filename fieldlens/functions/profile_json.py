@@ -9,7 +9,7 @@ Import accepts any JSON object (surrounding white space allowed): a JSON
 number gives its value, exponent forms included; the strings ``NaN``,
 ``Infinity`` and ``-Infinity`` give those values; a missing key, null or
 any other value gives null; other keys (such as an ``ml_attr`` object) are
-ignored.  Text that is null, invalid or not an object is unusable and is
+ignored; of a repeated key the last value counts.  Text that is null, invalid or not an object is unusable and is
 set aside by the callers.  Parsing uses Spark's Variant type, so it runs
 inside the JVM and scales with the table.
 """
@@ -26,6 +26,13 @@ from fieldlens.operators.profile import STATISTICS
 # Non-finite doubles and their JSON string spellings.
 NON_FINITE_TEXT = (("NaN", float("nan")), ("Infinity", float("inf")), ("-Infinity", float("-inf")))
 
+# Quotes and numbers as JSON has them; text that isn't an object goes to its own field.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unusable",
+}
+
 
 def json_value(c: Column) -> Column:
     """JSON text of one double: number, quoted non-finite name, or null."""
@@ -44,21 +51,24 @@ def profile_to_json(statistics: Sequence[str] = STATISTICS) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def parsed_json(text: Column) -> Column:
-    """Variant of ``text`` when it is a JSON object, else null."""
+def parsed_json(text: Column, statistics: Sequence[str] = STATISTICS) -> Column:
+    """The members of ``text`` named in ``statistics`` as Variants when it is
+    a JSON object, else null."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     # Only numbers with an exponent are parsed as doubles; others lose the sign of zero.
-    v = F.try_parse_json(F.regexp_replace(trimmed, r"(:\s*-0(?:\.0+)?)(?=[\s,}])", "$1E0"))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    signed = F.regexp_replace(trimmed, r"(:\s*-0(?:\.0+)?)(?=[\s,}])", "$1E0")
+    members = ", ".join([f"`{s}` variant" for s in statistics] + ["unusable string"])
+    v = F.from_json(signed, members, STRICT_JSON)
+    return F.when(v["unusable"].isNull(), v)
 
 
 def statistic_from_json(v: Column, key: str) -> Column:
     """One statistic from a parsed profile object (see module docstring)."""
-    member = F.try_variant_get(v, f"$.{key}", "variant")
+    member = v[key]
     kind = F.schema_of_variant(member)
-    text = F.try_variant_get(v, f"$.{key}", "string")
+    text = F.try_variant_get(member, "$", "string")
     is_number = kind.rlike(r"^(DOUBLE|FLOAT|DECIMAL|BIGINT|INT|SMALLINT|TINYINT)")
-    out = F.when(is_number, F.try_variant_get(v, f"$.{key}", "double"))
+    out = F.when(is_number, F.try_variant_get(member, "$", "double"))
     for name, value in NON_FINITE_TEXT:
         out = out.when((kind == "STRING") & (text == name), F.lit(value))
     return out.cast("double")

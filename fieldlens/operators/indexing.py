@@ -57,13 +57,17 @@ def number_labels(counts: DataFrame) -> DataFrame:
     Input: ``(column_name, label, label_count)``; output adds
     ``label_index`` (0.0, 1.0, ...).
 
-    Size check first: when every column has at most
+    The counts are checkpointed first, so that the size check, the numbering
+    and every use of the dictionary read them and not the labelled table.
+    When every column has at most
     ``ranks.SINGLE_TASK_ROWS`` distinct labels, one window partition per
     column does it.  Otherwise the labels are sorted globally (range
     partitioned, so no task holds a whole column), the sorted table is
     checkpointed so its partitions are fixed, and each label's position is
     its partition's offset plus its place within the partition.
     """
+    checkpoint_root(counts.sparkSession)
+    counts = counts.checkpoint()
     largest = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
     if largest <= ranks.SINGLE_TASK_ROWS:
         order = Window.partitionBy("column_name").orderBy(F.desc("label_count"), F.asc("label"))
@@ -73,7 +77,6 @@ def number_labels(counts: DataFrame) -> DataFrame:
             (F.row_number().over(order) - 1).cast("double").alias("label_index"),
             "label_count",
         )
-    checkpoint_root(counts.sparkSession)
     ordered = (
         counts.orderBy("column_name", F.desc("label_count"), F.asc("label"))
         .withColumn("_id", F.monotonically_increasing_id())
@@ -192,7 +195,8 @@ def fit_scoped_label_dictionary(df: DataFrame, columns: Sequence[str], scope: st
             )
         ),
     ).where(F.col("label").isNotNull())
-    counts = tall.groupBy("scope", "column_name", "label").agg(F.count(F.lit(1)).alias("label_count"))
+    checkpoint_root(df.sparkSession)
+    counts = tall.groupBy("scope", "column_name", "label").agg(F.count(F.lit(1)).alias("label_count")).checkpoint()
     # Number within each (scope, column) by treating the pair as the series.
     keyed = counts.select(
         F.to_json(F.struct("scope", "column_name")).alias("_series"), "scope", F.col("column_name").alias("_column"),

@@ -16,7 +16,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlens.functions.numeric_text import as_double, cell_class, normalized_zero
@@ -180,16 +179,21 @@ def start_dedupe(
 ) -> StreamingQuery:
     """Emit each report once, as its earliest copy.
 
-    Within a micro-batch copies collapse by aggregation; reports emitted by
-    earlier batches are looked up in the output table, reading only the
-    ``REPEAT_WINDOW`` before the batch's earliest arrival, so the state
-    consulted stays bounded however long the stream runs.  Spark's
+    Within a micro-batch copies collapse by aggregation.  What earlier
+    batches emitted is known from a small table of recent reports, kept
+    with the stream's progress: each batch reads only the table that the
+    batch before it left, and forgets reports older than ``REPEAT_WINDOW``,
+    so its work doesn't grow with the stream's age.  Tables of older
+    batches are never read again and may be expired.  Spark's
     ``dropDuplicatesWithinWatermark`` would bound state the same way, but
     within one micro-batch it keeps whichever copy reaches the operator
     first after the shuffle, not the earliest arrival.  Each batch writes
-    its own folder (overwritten if the batch is replayed), so a restart
+    its own folders (overwritten if the batch is replayed), so a restart
     neither loses nor repeats a report.
     """
+    recent_dir = f"{checkpoint}/recent_reports"
+    window = F.expr(f"INTERVAL {REPEAT_WINDOW}")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
@@ -198,29 +202,22 @@ def start_dedupe(
             F.min(arrival).alias(arrival),
         ).select(key, *[F.col("_row").getField(c).alias(c) for c in keep], arrival)
         earliest = batch.agg(F.min(arrival)).first()[0]
-        if earliest is None:
-            batch.unpersist()
-            return
-        emitted = _existing_table(spark, table_dir)
-        if emitted is not None:
-            recent = emitted.where(
-                (F.col("batch") < batch_id)
-                & (F.col(arrival) >= F.lit(earliest) - F.expr(f"INTERVAL {REPEAT_WINDOW}"))
-            ).select(key)
+        recent = spark.read.parquet(f"{recent_dir}/batch={batch_id - 1:012d}") if batch_id else None
+        if recent is not None:
             first = first.join(recent, key, "left_anti")
-        first.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id:012d}")
+        emitted = f"{table_dir}/batch={batch_id:012d}"
+        first.write.mode("overwrite").parquet(emitted)
+        known = spark.read.schema(first.schema).parquet(emitted).select(key, arrival)
+        if recent is not None:
+            known = known.union(recent)
+        if earliest is not None:
+            known = known.where(F.col(arrival) >= F.lit(earliest) - window)
+        known.write.mode("overwrite").parquet(f"{recent_dir}/batch={batch_id:012d}")
         batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def _existing_table(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-
-
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of a per-batch table, without the batch column."""
     return spark.read.parquet(folder).drop("batch")

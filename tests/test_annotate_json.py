@@ -3,7 +3,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlens.functions.profile_json import parsed_json, statistics_from_json
 from fieldlens.operators.annotate import append_profile_columns, attach_profile, read_profile
 from fieldlens.operators.history import export_profiles, import_profiles, latest_profiles
 from fieldlens.operators.profile import PROFILE_SCHEMA, STATISTICS, profile
@@ -60,17 +59,26 @@ STORED = [
     (3, None),
     (4, "[1, 2]"),
     (5, '{"max": "-Infinity", "quantile_99": "Infinity"}'),
+    (6, '{"max": 1, "min": -0.0, "max": 2, "ml_attr": {"a": 1, "a": 2}}'),
+    (7, "{'max': 1}"),
+    (8, '{"max": NaN}'),
+    (9, "[]"),
+    (10, " "),
+    (11, "7"),
+    (12, "{}"),
 ]
 
 
 def test_import_parses_and_quarantines(spark):
     df = spark.createDataFrame(STORED, "profile_id long, profile_json string").withColumn("column_name", F.lit("c"))
     good, bad = import_profiles(df)
-    assert sorted(r["profile_id"] for r in bad.collect()) == [2, 3, 4]
+    assert sorted(r["profile_id"] for r in bad.collect()) == [2, 3, 4, 7, 8, 9, 10, 11]
     rows = {r["profile_id"]: r for r in good.collect()}
     assert rows[1]["max"] == 1017.6 and math.isnan(rows[1]["min"]) and rows[1]["mean"] is None
     assert rows[1]["std"] is None and rows[1]["distinct"] == 5.0 and rows[1]["median"] is None
     assert rows[5]["max"] == float("-inf") and rows[5]["quantile_99"] == float("inf")
+    assert rows[6]["max"] == 2.0 and math.copysign(1, rows[6]["min"]) == -1
+    assert rows[12]["profile_id"] == 12 and rows[12]["max"] is None
 
 
 def test_latest_profile_ties_go_to_larger_id(spark):

@@ -70,6 +70,22 @@ def test_dedupe_emits_each_report_once(spark, tmp_path):
     assert first_two["received_at"].replace(tzinfo=dt.timezone.utc) == T0 + dt.timedelta(hours=2)
 
 
+def test_dedupe_reads_and_keeps_recent_reports_only(spark, tmp_path):
+    # Reports made up for the test: one every two days, each sent again a day later.
+    incoming, out, ckpt = (str(tmp_path / name) for name in ("incoming", "deduped", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for n in range(5):
+        sent = [(i, 10, T0, T0 + dt.timedelta(days=2 * i + late), 1.0, "0") for i, late in ((n, 0), (n - 1, 1)) if i >= 0]
+        _deliver(spark, sent, incoming, f"d{n}")
+        if n == 4:
+            shutil.rmtree(os.path.join(out, "batch=000000000000"))
+        stream = reports.report_stream(spark, incoming, schema)
+        reports.start_dedupe(stream, "obs_id", "received_at", ["station_id"], out, ckpt).awaitTermination()
+    assert sorted(r["obs_id"] for r in reports.read_batches(spark, out).collect()) == [1, 2, 3, 4]
+    last = spark.read.parquet(os.path.join(ckpt, "recent_reports", "batch=000000000004"))
+    assert sorted(r["obs_id"] for r in last.collect()) == [2, 3, 4]
+
+
 def test_cast_quarantine_survives_restart(spark, tmp_path):
     main, bad, ckpt = str(tmp_path / "main"), str(tmp_path / "bad"), str(tmp_path / "ckpt")
     _run_twice(
