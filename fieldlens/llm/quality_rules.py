@@ -5,9 +5,9 @@ host share. Normalised lines are hashed and the distinct documents of each are c
 host. Lines above the limits are removed, and a document of which hardly anything is left is
 rejected.
 
-Copies of a document would make all its lines look like boilerplate. So documents are told
-apart by the smallest hash among their lines: copies share it, near copies nearly always do,
-and different documents with a common line do not.
+Copies of a document would make all its lines look like boilerplate. So near copies on a host
+are found first, by minimal hashes over the five-word windows of whole texts, and each group of
+them counts as one document. Common lines alone join two documents only if they are most of both.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ from fieldlens.llm.tables import WORD_GAP, let, stored, text_of, window_hashes
 
 # Words of a text whose places fit into the low bits of a hash.
 _PLACES = 1 << 24
+# Near copies agree in one of so many bands of minimal hashes. A band lies within common lines
+# with the chance of their share in the text to the power of its rows.
+_BANDS, _ROWS = 6, 6
+# Smallest window hashes of a text that stand for all of them.
+_SAMPLE = 64
 
 
 @dataclass(frozen=True)
@@ -95,14 +100,42 @@ def _page_key(text: Column, host: Column) -> Column:
     return F.xxhash64(host, text)
 
 
+def _copy_bands(text: Column, host: Column) -> Column:
+    """Keys of which near copies on one host share at least one; none for under five words."""
+    plain = F.lower(F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[0-9]+", "0")).otherwise(text))
+    windows = window_hashes(F.array_remove(F.split(plain, WORD_GAP), ""), 5)
+
+    def bands(sample: Column) -> Column:
+        def least(order: int) -> Column:
+            return F.array_min(F.transform(sample, lambda h: F.xxhash64(h, F.lit(order))))
+
+        keys = [F.xxhash64(host, F.lit(band), *(least(band * _ROWS + row) for row in range(_ROWS))) for band in range(_BANDS)]
+        return F.when(F.size(sample) > 0, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
+
+    return let(F.slice(F.sort_array(windows), 1, _SAMPLE), bands)
+
+
+def _originals(pages: DataFrame) -> DataFrame:
+    """``page, original`` for pages with near copies: the smallest page that shares a band."""
+    bands = pages.select("page", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("page").alias("original"), F.max("page").alias("last")).where("original != last")
+    return bands.join(stored(shared.select("band", "original"), "shared-bands"), "band").groupBy("page").agg(F.min("original").alias("original"))
+
+
 def boilerplate_lines(docs: DataFrame, text: str, host: str, limits: LineLimits) -> DataFrame:
     """The hashes (column ``line``) of all lines above the limits."""
-    of_host = F.coalesce(docs[host].cast("string"), F.lit(""))
-    pages = docs.select(F.xxhash64(of_host).alias("host"), _line_hashes(text_of(docs, text), of_host).alias("lines"))
-    pages = pages.select("host", F.array_distinct(F.array_compact("lines")).alias("lines")).where(F.size("lines") > 0)
+    of_host, whole = F.coalesce(docs[host].cast("string"), F.lit("")), text_of(docs, text)
+    pages = docs.select(
+        F.xxhash64(of_host).alias("host"),
+        _page_key(whole, of_host).alias("page"),
+        F.array_distinct(F.array_compact(_line_hashes(whole, of_host))).alias("lines"),
+        _copy_bands(whole, of_host).alias("bands"),
+    )
+    pages = stored(pages.where(F.size("lines") > 0), "pages")
+    known = pages.join(stored(_originals(pages), "near-copies"), "page", "left")
     # Every document also has the line 0, which so counts the documents of the host.
-    found = pages.select(
-        "host", F.array_min("lines").alias("page"), F.explode(F.concat("lines", F.array(F.lit(0).cast("long")))).alias("line")
+    found = known.select(
+        "host", F.coalesce("original", "page").alias("page"), F.explode(F.concat("lines", F.array(F.lit(0).cast("long")))).alias("line")
     )
     counts = found.groupBy("host", "line").agg(F.count_distinct("page").alias("pages"))
     counts = stored(counts.where((F.col("pages") >= limits.documents) | (F.col("line") == 0)), "line-counts")

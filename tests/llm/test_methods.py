@@ -27,6 +27,17 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert cleaned[3].text == pages[3].removeprefix(menu) and cleaned[40].text == copies[0]
 
 
+def test_boilerplate_is_found_whatever_its_hash(spark):
+    limits = quality_rules.LineLimits(documents=25, host_share=0.1)
+    menus = [f"Menu {'abcdefghijkl'[i]} of this host" for i in range(12)]
+    pages = [(f"{menu}\n{prose(100 * i + j, 40)}", menu) for i, menu in enumerate(menus) for j in range(30)]
+    words = prose(7, 300).split(" ")
+    near = [(" ".join([*words[:i], "changed", *words[i + 1 :]]), "copies") for i in range(0, 300, 4)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(pages + near)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.n_removed_lines for r in quality_rules.judge_documents(docs, limits=limits).collect()}
+    assert [got[i] for i in range(len(got))] == [1] * len(pages) + [0] * len(near)
+
+
 def test_entropy_follows_the_window():
     text = "aaabbbcdefghijklmnopaaaaaaaaaaaaaaaaaaaaaaaazyxwvut"
     windows = [text[i : i + 20] for i in range(len(text) - 19)]
