@@ -92,13 +92,13 @@ def least_matches(threshold: float, miss: float = MISS) -> tuple[int, ...]:
     return tuple(needed)
 
 
-def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray, int]:
+def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, earlier: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, int]:
     """Positions of all pairs that survive every batch, and how many of them lead.
 
     Those between a member and the smallest one that seems to reach the threshold with it come
     first, then the others, likeliest first. ``signatures`` has the low byte of each minimal
-    hash. A pair is left to the first band in which it agrees. The smaller set must be large
-    enough for the threshold.
+    hash, and ``earlier`` the full keys of all bands before the group's own. A pair that shares
+    one of those is left to that band. The smaller set must be large enough for the threshold.
     """
     n, left, right, matches = len(sizes), [], [], []
     partner = np.full(n, n)
@@ -117,9 +117,7 @@ def likely_pairs(signatures: np.ndarray, sizes: np.ndarray, band: int, threshold
         alike = count >= threshold * CHECKPOINTS[-1]
         np.minimum.at(partner, b[alike], a[alike])
         np.minimum.at(partner, a[alike], b[alike])
-        banded = signatures[:, : BANDS * ROWS]
-        agree = (banded[a] == banded[b]).reshape(-1, BANDS, ROWS).all(axis=2)
-        first = agree.argmax(axis=1) == band
+        first = ~(earlier[a] == earlier[b]).any(axis=1)
         left.append(a[first])
         right.append(b[first])
         matches.append(count[first])
@@ -168,7 +166,8 @@ def _pairs_of_round(members: DataFrame, threshold: float, round_: int) -> DataFr
                 continue
             nodes, labels, sizes = (np.asarray(group.column(c)) for c in ("node", "label", "size"))
             signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, CHECKPOINTS[-1])
-            a, b, leading = likely_pairs(signatures, sizes, group.column("band")[0].as_py(), threshold)
+            earlier = np.array(group.column("earlier").to_pylist(), np.int64).reshape(len(nodes), -1)
+            a, b, leading = likely_pairs(signatures, sizes, earlier, threshold)
             ends = [leading + FIRST_PAIRS + NEXT_PAIRS * len(nodes) * (8**r - 1) // 7 for r in (round_ - 1, round_) if r >= 0]
             begin, end = ends if round_ else (0, *ends)
             apart = labels[a] != labels[b]
@@ -265,7 +264,8 @@ def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     shared = stored(in_bands.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared-bands")
     # Signatures are wide, so they are joined to the few rows in shared bands only.
     placed = stored(in_bands.join(shared, "key"), "band-places")
-    members = stored(placed.join(nodes.select("node", "size", "signature"), "node"), "band-members")
+    wide = nodes.select("node", "size", "signature", "bands")
+    members = stored(placed.join(wide, "node").withColumn("earlier", F.slice("bands", F.lit(1), F.col("band"))).drop("bands"), "band-members")
 
     links, labels, sets, round_ = None, None, None, 0
     while True:
@@ -280,7 +280,7 @@ def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str
             F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other)
         )
         dealt = F.when(F.col("members") <= GROUP, F.array(F.lit(0))).otherwise(pairs_of_blocks)
-        current = current.select("key", F.explode(dealt).alias("block"), "node", "label", "size", "band", "signature")
+        current = current.select("key", F.explode(dealt).alias("block"), "node", "label", "size", "earlier", "signature")
         found = stored(_pairs_of_round(current, percent / 100, round_), "candidates")
         if sets is None:
             involved = found.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()

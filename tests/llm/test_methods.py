@@ -149,6 +149,18 @@ def test_copies_are_first_compared_with_one_of_them():
     keys = near_dedup.band_keys(least)[:, 0]
     group = least[keys == max(keys, key=list(keys).count)]
     assert len(group) > 10
-    a, b, leading = near_dedup.likely_pairs((group & 255).astype(np.uint8), np.full(len(group), 1000), 0, 0.85)
+    earlier = np.zeros((len(group), 0), np.int64)
+    a, b, leading = near_dedup.likely_pairs((group & 255).astype(np.uint8), np.full(len(group), 1000), earlier, 0.85)
     assert len(set(zip(a, b))) == len(a) == len(group) * (len(group) - 1) // 2
     assert leading == len(group) - 1 and set(a[:leading]) == {0}
+
+
+def test_agreement_in_low_bytes_is_no_shared_band():
+    one = near_dedup.signature(np.arange(1, 400, dtype=np.uint64) << np.uint64(40))
+    least = np.stack([one, one])
+    least[1, 0] ^= np.uint32(256)
+    keys = near_dedup.band_keys(least).astype(np.int64)
+    assert list(np.flatnonzero(keys[0] != keys[1])) == [0]
+    low = (least & 255).astype(np.uint8)
+    pairs = [len(near_dedup.likely_pairs(low, np.full(2, 400), keys[:, :band], 0.85)[0]) for band in range(3)]
+    assert pairs == [1, 1, 0]
