@@ -3,8 +3,8 @@
 A question is easily re-parameterised: other numbers, names and units in the same sentence.
 So texts are reduced to templates, with a typed placeholder for each of these, and windows of
 template words are joined by hash. Where a document covers enough of an item's windows, its
-details are compared with the item's, slot by slot: the same detail of the item must always
-have become the same detail in the document. Otherwise the sentences only look alike.
+details are compared with the item's, slot by slot within these windows: the same detail of the
+item must always have become the same detail in the document. Otherwise the sentences only look alike.
 """
 
 from __future__ import annotations
@@ -95,8 +95,8 @@ def find_leaks(
     texts = docs.select(text_key(whole).alias("text_key"), whole.alias("text"))
     found = texts.select("text_key", F.posexplode(window_hashes(template_words(F.col("text")), WINDOW)).alias("place", "hash"))
     aligned = found.join(stored(windows, "benchmark-windows"), "hash").groupBy("text_key", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.count_distinct("at").alias("n_found"), F.first("n_windows").alias("n_windows")
-    )
+        F.collect_set("at").alias("ats"), F.first("n_windows").alias("n_windows")
+    ).withColumn("n_found", F.size("ats"))
     likely = stored(aligned.where(F.col("n_found") >= least_share * F.col("n_windows")).join(slots, "item_id"), "likely-leaks")
     plain = likely.where(F.size("slots") == 0).select("text_key", "item_id", "n_found", "n_windows", F.lit(0).alias("n_details"), F.lit(0).alias("n_changed"))
     detailed = likely.where(F.size("slots") > 0).join(texts, "text_key")
@@ -108,7 +108,7 @@ def find_leaks(
         let(
             details_and_words(F.col("text")),
             lambda words: F.transform(
-                F.filter("slots", lambda s: (s["at"] + F.col("shift") >= 0) & (s["at"] + F.col("shift") < F.size(words))),
+                F.filter("slots", lambda s: F.exists("ats", lambda at: s["at"].between(at, at + WINDOW - 1))),
                 lambda s: F.struct(s["detail"].alias("asked"), F.get(words, s["at"] + F.col("shift")).alias("found")),
             ),
         ).alias("pairs"),

@@ -85,6 +85,18 @@ def test_changed_questions_are_found(spark):
     assert left.columns == documents(spark, []).columns
 
 
+def leaks(spark, item, texts):
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = decontamination.contaminated_documents(documents(spark, texts), items).collect()
+    return {r.doc_id: (r.n_details, r.n_changed) for r in rows}
+
+
+def test_details_beyond_the_found_part_do_not_count(spark):
+    found = "a shop sells 40 boxes of apples on every day of the week and keeps the rest in a cold room behind the shop"
+    item = f"{found} until all of the 40 boxes are gone"
+    assert leaks(spark, item, [f"{found} where nobody ever looks for anything at all"]) == {0: (1, 0)}
+
+
 def luhn(number: str) -> int:
     digits = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(re.sub(r"\D", "", number)))]
     return sum(d - 9 * (d > 9) for d in digits) % 10
