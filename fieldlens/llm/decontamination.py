@@ -9,7 +9,7 @@ item must always have become the same detail in the document. Otherwise the sent
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.llm.tables import let, stored, text_key, text_of, window_hashes
@@ -21,19 +21,26 @@ UNITS = (
     "km|cm|mm|m|miles|mile|feet|ft|inches|inch|kg|g|mg|pounds|lbs|tons|litres|liters|ml|l|"
     "seconds|minutes|hours|hour|days|day|weeks|months|years|year|percent|dollars|euros|cents|degrees|mph"
 )
+# Matches belong together if words put in or left out between them shift them by so much at most.
+SLIP = 8
+# Joins the words of one name.
+JOINT = "\uE000"
 # Template words for details. All digits of a text are details, so no other word is a digit.
 NUMBER, NAME, UNIT = "0", "1", "2"
 
 
 def _one_word_details(text: Column) -> Column:
-    """Join the digits of a number, and part it from its unit, so that each detail is a word."""
+    """Join the digits of a number and the words of a name, and part a number from its unit, so
+    that each detail is a word."""
+    next_name = r"\x20(?=\p{Lu}\p{Ll}++(?![\p{L}\p{N}]))(?<=[\p{Ll}\p{N},]\x20\p{Lu}\p{Ll}{1,40}\x20)"
+    text = F.regexp_replace(F.replace(text, F.lit(JOINT), F.lit(" ")), next_name, JOINT)
     joined = F.regexp_replace(text, r"(?<=[0-9])[.,:](?=[0-9])", "")
     apart = F.regexp_replace(joined, rf"(?<=[0-9])(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", " ")
     return F.when(text.rlike("[0-9]"), apart).otherwise(text)
 
 
 def _split(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{JOINT}]+"), "")
 
 
 def details_and_words(text: Column) -> Column:
@@ -42,13 +49,13 @@ def details_and_words(text: Column) -> Column:
 
 
 def template_words(text: Column) -> Column:
-    """The same words with a placeholder for each detail. Names are words with a capital first
-    letter that don't start a sentence; words all in capitals are ordinary."""
+    """The same words with a placeholder for each detail. Names are runs of words with a capital
+    first letter that don't start a sentence; words all in capitals are ordinary."""
     plain = _one_word_details(text)
     numbers = F.regexp_replace(plain, "[0-9]+", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<=(?<![\p{{L}}\p{{N}}])0 )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
     named = F.regexp_replace(
-        F.when(plain.rlike("[0-9]"), units).otherwise(plain), r"\p{Lu}(?<=[\p{Ll}\p{N},] .)\p{Ll}+(?![\p{L}\p{N}])", NAME
+        F.when(plain.rlike("[0-9]"), units).otherwise(plain), rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},] .)\p{{Ll}}+(?:{JOINT}\p{{Lu}}\p{{Ll}}+)*(?![\p{{L}}\p{{N}}])", NAME
     )
     return _split(named)
 
@@ -86,8 +93,8 @@ def find_leaks(
 ) -> DataFrame:
     """``text_key, item_id, share, n_details, n_changed`` for each text that holds an item.
 
-    ``share`` is the part of the item's windows found at one alignment, ``least_share`` or
-    more. Items with fewer than eight words can't be told from ordinary text and match nothing,
+    ``share`` is the part of the item's windows found in one place, also with a few words put in
+    or left out between them, ``least_share`` or more. Items with fewer than eight words can't be told from ordinary text and match nothing,
     as do null texts.
     """
     windows, slots = _item_tables(benchmark, item_id, item_text)
@@ -96,9 +103,22 @@ def find_leaks(
     found = texts.select("text_key", F.posexplode(window_hashes(template_words(F.col("text")), WINDOW)).alias("place", "hash"))
     aligned = found.join(stored(windows, "benchmark-windows"), "hash").groupBy("text_key", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
         F.collect_set("at").alias("ats"), F.first("n_windows").alias("n_windows")
-    ).withColumn("n_found", F.size("ats"))
+    )
+    by_shift = Window.partitionBy("text_key", "item_id").orderBy("shift")
+    apart = F.when(F.col("shift") - F.lag("shift").over(by_shift) > SLIP, 1).otherwise(0)
+    aligned = aligned.withColumn("apart", apart).withColumn("part", F.sum("apart").over(by_shift))
+    aligned = aligned.groupBy("text_key", "item_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct(F.size("ats").alias("n"), "shift", "ats")), asc=False).alias("runs"),
+        F.first("n_windows").alias("n_windows"),
+    ).withColumn("n_found", F.size(F.array_distinct(F.flatten("runs.ats"))))
     likely = stored(aligned.where(F.col("n_found") >= least_share * F.col("n_windows")).join(slots, "item_id"), "likely-leaks")
     plain = likely.where(F.size("slots") == 0).select("text_key", "item_id", "n_found", "n_windows", F.lit(0).alias("n_details"), F.lit(0).alias("n_changed"))
+
+    def shift_at(place: Column) -> Column:
+        """The shift of the longest run with a window over this place of the item, or null."""
+        over = F.filter("runs", lambda run: F.exists(run["ats"], lambda at: place.between(at, at + WINDOW - 1)))
+        return F.get(over, F.lit(0))["shift"]
+
     detailed = likely.where(F.size("slots") > 0).join(texts, "text_key")
     detailed = detailed.select(
         "text_key",
@@ -107,9 +127,9 @@ def find_leaks(
         "n_windows",
         let(
             details_and_words(F.col("text")),
-            lambda words: F.transform(
-                F.filter("slots", lambda s: F.exists("ats", lambda at: s["at"].between(at, at + WINDOW - 1))),
-                lambda s: F.struct(s["detail"].alias("asked"), F.get(words, s["at"] + F.col("shift")).alias("found")),
+            lambda words: F.filter(
+                F.transform("slots", lambda s: F.struct(s["detail"].alias("asked"), F.get(words, s["at"] + shift_at(s["at"])).alias("found"))),
+                lambda pair: pair["found"].isNotNull(),
             ),
         ).alias("pairs"),
     )

@@ -97,6 +97,12 @@ def test_details_beyond_the_found_part_do_not_count(spark):
     assert leaks(spark, item, [f"{found} where nobody ever looks for anything at all"]) == {0: (1, 0)}
 
 
+def test_longer_names_and_added_words_do_not_split_a_match(spark):
+    item = "tell me how many people live in the old town of Paris when all of the summer guests have gone home and the schools are open again"
+    texts = [item.replace("Paris", "New York"), item.replace("summer guests", "many summer guests"), item.replace("old town", "very old town")]
+    assert leaks(spark, item, texts) == {0: (1, 1), 1: (1, 0), 2: (1, 0)}
+
+
 def luhn(number: str) -> int:
     digits = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(re.sub(r"\D", "", number)))]
     return sum(d - 9 * (d > 9) for d in digits) % 10
