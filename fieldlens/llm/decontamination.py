@@ -5,6 +5,8 @@ So texts are reduced to templates, with a typed placeholder for each of these, a
 template words are joined by hash. Where a document covers enough of an item's windows, its
 details are compared with the item's, slot by slot within these windows: the same detail of the
 item must always have become the same detail in the document. Otherwise the sentences only look alike.
+
+Items that are too short for such windows, or consist mostly of details, match word for word.
 """
 
 from __future__ import annotations
@@ -60,11 +62,11 @@ def template_words(text: Column) -> Column:
     return _split(named)
 
 
-def _item_tables(benchmark: DataFrame, item_id: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """Windows of all items, and per item the number of windows and the details by place."""
+def _item_tables(benchmark: DataFrame, item_id: str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Windows of all items, the details of each by place, and the words of items without windows."""
     whole = text_of(benchmark, text)
-    items = benchmark.select(benchmark[item_id].alias("item_id"), template_words(whole).alias("words"), details_and_words(whole).alias("details"))
-    items = items.where(F.size("words") >= WINDOW).withColumn("hashes", window_hashes(F.col("words"), WINDOW))
+    items = benchmark.select(benchmark[item_id].alias("item_id"), template_words(whole).alias("words"), details_and_words(whole).alias("details"), _split(whole).alias("plain"))
+    items = items.withColumn("hashes", window_hashes(F.col("words"), WINDOW))
     ordinary = F.transform(
         "hashes",
         lambda h, i: F.struct(
@@ -78,8 +80,37 @@ def _item_tables(benchmark: DataFrame, item_id: str, text: str) -> tuple[DataFra
         F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("kind"), F.get(F.col("details"), i).alias("detail"))),
         lambda s: s["kind"].isin(NUMBER, NAME, UNIT),
     )
-    items = stored(items.select("item_id", "windows", F.size("windows").alias("n_windows"), slots.alias("slots")), "benchmark-items")
-    return items.select("item_id", "n_windows", F.inline("windows")).drop("ordinary"), items.select("item_id", "slots")
+    items = stored(items.select("item_id", "windows", F.size("windows").alias("n_windows"), slots.alias("slots"), "plain"), "benchmark-items")
+    whole_items = items.where((F.col("n_windows") == 0) & (F.size("plain") > 0))
+    return (
+        items.select("item_id", "n_windows", F.inline("windows")).drop("ordinary"),
+        items.select("item_id", "slots"),
+        whole_items.select("item_id", "plain", F.size(F.array_distinct("slots.detail")).alias("n_details")),
+    )
+
+
+def _verbatim(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``text_key, item_id, n_details`` for texts with all words of an item in order; None
+    without items. They are joined by their first words, eight at most, and then compared."""
+    items = items.withColumn("size", F.least(F.size("plain"), F.lit(WINDOW)))
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    if not sizes:
+        return None
+
+    def starts(words: Column, size: int) -> Column:
+        hashes = window_hashes(words, size) if size > 1 else F.transform(words, lambda w: F.xxhash64(w))
+        return F.transform(hashes, lambda h, i: F.struct(F.lit(size).alias("size"), h.alias("hash"), i.alias("place")))
+
+    first = F.coalesce(*(F.when(F.col("size") == n, F.get(starts(F.col("plain"), n), F.lit(0))["hash"]) for n in sizes))
+    items = stored(items.withColumn("hash", first), "verbatim-items")
+    words = texts.select("text_key", _split(F.col("text")).alias("words"))
+    found = words.select("text_key", F.explode(F.concat(*(starts(F.col("words"), n) for n in sizes))).alias("start")).select("text_key", "start.*")
+    hits = found.join(items, ["size", "hash"]).groupBy("text_key", "item_id").agg(
+        F.collect_set("place").alias("places"), F.first("plain").alias("plain"), F.first("n_details").alias("n_details")
+    )
+    hits = stored(hits, "verbatim-starts")
+    same = F.exists("places", lambda place: F.slice("words", place + 1, F.size("plain")) == F.col("plain"))
+    return hits.join(words, "text_key").where(same).select("text_key", "item_id", "n_details")
 
 
 def find_leaks(
@@ -94,10 +125,10 @@ def find_leaks(
     """``text_key, item_id, share, n_details, n_changed`` for each text that holds an item.
 
     ``share`` is the part of the item's windows found in one place, also with a few words put in
-    or left out between them, ``least_share`` or more. Items with fewer than eight words can't be told from ordinary text and match nothing,
-    as do null texts.
+    or left out between them, ``least_share`` or more. Items without a usable window, such as those with fewer than eight words, must be there word
+    for word. Null texts, and items without words, match nothing.
     """
-    windows, slots = _item_tables(benchmark, item_id, item_text)
+    windows, slots, whole_items = _item_tables(benchmark, item_id, item_text)
     whole = text_of(docs, text)
     texts = docs.select(text_key(whole).alias("text_key"), whole.alias("text"))
     found = texts.select("text_key", F.posexplode(window_hashes(template_words(F.col("text")), WINDOW)).alias("place", "hash"))
@@ -138,7 +169,11 @@ def find_leaks(
         "text_key", "item_id", "n_found", "n_windows", F.size(different).alias("n_details"),
         F.size(F.filter(different, lambda p: p["asked"] != p["found"])).alias("n_changed"),
     )
-    leaks = plain.union(detailed).groupBy("text_key", "item_id").agg(
+    matches = plain.union(detailed)
+    verbatim = _verbatim(texts, whole_items)
+    if verbatim is not None:
+        matches = matches.union(verbatim.select("text_key", "item_id", F.lit(1), F.lit(1), "n_details", F.lit(0)))
+    leaks = matches.groupBy("text_key", "item_id").agg(
         F.max(F.struct((F.col("n_found") / F.col("n_windows")).alias("share"), "n_details", "n_changed")).alias("best")
     )
     return stored(leaks.select("text_key", "item_id", "best.*"), "leaks")

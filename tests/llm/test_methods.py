@@ -103,6 +103,14 @@ def test_longer_names_and_added_words_do_not_split_a_match(spark):
     assert leaks(spark, item, texts) == {0: (1, 1), 1: (1, 0), 2: (1, 0)}
 
 
+def test_short_and_dense_items_match_word_for_word(spark):
+    dense = "3 + 4 + 5 is 12 and 6 + 7 + 8 is 21 but 9 + 10 is 19"
+    texts = [f"{prose(4, 30)} so {dense} now", dense.replace("is 19", "is 20"), "Who wrote it?", "who wrote that"]
+    assert leaks(spark, dense, texts) == {0: (11, 0)}
+    assert leaks(spark, "who wrote it", texts) == {2: (0, 0)}
+    assert set(leaks(spark, "Who", texts)) == {2, 3}
+
+
 def luhn(number: str) -> int:
     digits = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(re.sub(r"\D", "", number)))]
     return sum(d - 9 * (d > 9) for d in digits) % 10
