@@ -28,19 +28,23 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 WINDOW = 20
-# Least bits a character in some window, by the character class of the whole string. Twenty
-# random characters reach about 3.3 bits as hexadecimal digits and 4.1 as letters and digits.
+# Least bits a character in some window, by the character class of the whole string. Of random
+# strings with as many characters as the window, about one in 200 stays below.
 CLASSES = (
-    (re.compile(r"[0-9a-fA-F]+"), 3.0),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    (re.compile(r"[0-9a-fA-F]+"), 2.8),
+    (re.compile(r"[A-Z2-7]+=*"), 3.28),
+    (re.compile(r"[a-z0-9]+=*|[A-Z0-9]+=*"), 3.34),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.58),
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Strings that look random but are no secrets: single-case words, identifiers in the 8-4-4-4-12
-# form, paths and joined words, and the alphabet or digits in order, as examples have them.
+# Strings that look random but are no secrets: single-case words, words joined by capitals,
+# identifiers in the 8-4-4-4-12 form, paths and joined words, and the alphabet or digits in order, as examples have them.
+_PART = "([A-Za-z]{2,}|([A-Z]?[a-z]+|[A-Z]+)?[0-9]{1,4})"
 ALLOWED = (
     re.compile(r"[a-z]+|[A-Z]+|[A-Z][a-z]+"),
+    re.compile(r"[A-Za-z][a-z]{2,}([A-Z][a-z]{2,})*[0-9]{0,4}"),
     re.compile(r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"),
-    re.compile(r"([A-Za-z]{2,}|[0-9]{1,4})([/_=-]+([A-Za-z]{2,}|[0-9]{1,4}))+[/_=-]*"),
+    re.compile(rf"{_PART}([/_=-]+{_PART})+[/_=-]*"),
     re.compile(r".*(0123456789|abcdefghij|example).*", re.I),
 )
 

@@ -1,7 +1,9 @@
 """What the operators add by their methods: boilerplate, randomness, expressions, templates, links."""
 
+import random
 import re
 from math import log2
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -55,6 +57,17 @@ def test_random_strings_are_secrets(spark):
     assert [r.text for r in clean.orderBy("doc_id").collect()] == [text.replace("Zq8vT2mXw7LpR4kYc9NbJ5", "[secret]"), None, ""]
 
 
+def test_random_strings_of_small_alphabets_are_found():
+    # Made up for the test: random strings, and names as programs have them.
+    r = random.Random(4)
+    for alphabet in (ascii_letters + digits, ascii_lowercase + digits, ascii_uppercase + digits, ascii_uppercase + "234567"):
+        for length in (20, 32):
+            strings = ["".join(r.choices(alphabet, k=length)) for _ in range(1000)]
+            assert sum(not secret_scan.random_spans(s, []) for s in strings) <= 40
+    for name in ("getCustomerOrderHistory2", "quarterlyreportsummary2024", "some-utf8-file_name-v2-final", "MAX_RETRY_COUNT_V2_DEFAULT"):
+        assert not secret_scan.random_spans(name, [])
+
+
 @pytest.mark.parametrize(
     ("expression", "want"),
     [
@@ -112,8 +125,8 @@ def test_short_and_dense_items_match_word_for_word(spark):
 
 
 def luhn(number: str) -> int:
-    digits = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(re.sub(r"\D", "", number)))]
-    return sum(d - 9 * (d > 9) for d in digits) % 10
+    values = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(re.sub(r"\D", "", number)))]
+    return sum(d - 9 * (d > 9) for d in values) % 10
 
 
 def test_pseudonyms_keep_format_and_links(spark):
