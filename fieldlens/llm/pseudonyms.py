@@ -17,9 +17,13 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1(?:19|20)[0-9]{2})(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 PHONE = r"\+[0-9]{1,3}[\x20-]?\(?[0-9]{2,4}\)?[\x20-]?[0-9]{3,4}[\x20-]?[0-9]{3,4}(?![0-9])"
-# Payment card and account numbers, plain or in groups.
-ACCOUNT = r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9])"
-PRIVATE = "|".join((EMAIL, DATE, ADDRESS, PHONE, ACCOUNT))
+# Numbers in a row, up to a date or network address, among which payment card and account
+# numbers are looked for.
+_OTHER = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9])|[0-9]{2}([./])[0-9]{2}\2(?:19|20)[0-9]{2}(?![0-9])|(?:[0-9]{1,3}\.){3}[0-9]"
+NUMBERS = rf"(?<![0-9])[0-9](?:[0-9]|[\x20-](?!{_OTHER})[0-9]){{12,399}}(?![0-9])"
+PRIVATE = "|".join((EMAIL, DATE, ADDRESS, PHONE, NUMBERS))
+# Where the usual groups of account numbers begin and end.
+GROUPINGS = ((0, 4, 8, 12, 16), (0, 4, 10, 15), (0, 4, 10, 14), (0, 4, 8, 12, 16, 19))
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
@@ -70,6 +74,67 @@ def _in_place(value: Column, digits: Column) -> Column:
     return F.array_join(placed, "")
 
 
+def account_places(value: Column) -> Column:
+    """Where accounts of 13 to 19 digits begin and end among the digits of numbers in a row.
+
+    A number of that length is one account. Otherwise the usual groups with a valid checksum
+    come first, then usual groups, then a valid checksum, then the longest."""
+    parts = F.split(value, r"[\x20-]")
+    digits = F.array_join(parts, "")
+    edges = F.aggregate(
+        parts, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + F.length(part)))
+    )
+
+    def candidates(ends: Column) -> Column:
+        def from_edge(begin: Column, i: Column) -> Column:
+            inner = F.slice(ends, i + 1, F.lit(20))
+            return F.transform(
+                F.filter(inner, lambda end: (end - begin).between(13, 19)), lambda end: ranked(begin, end, inner)
+            )
+
+        def ranked(begin: Column, end: Column, inner: Column) -> Column:
+            valid = luhn_sum(digits.substr(begin + 1, end - begin)) == 0
+            groups = F.transform(F.filter(inner, lambda e: e <= end), lambda e: e - begin)
+            usual = F.lit(False)
+            for grouping in GROUPINGS[:3]:
+                usual = usual | (groups == F.array(*map(F.lit, grouping)))
+            checked = usual | (groups == F.array(*map(F.lit, GROUPINGS[3])))
+            rank = F.when(F.size(groups) == 2, 0).when(checked & valid, 1).when(usual, 2).when(valid, 3).otherwise(4)
+            return F.struct(rank.alias("rank"), (begin - end).alias("shorter"), begin.alias("begin"), end.alias("end"))
+
+        return F.sort_array(F.flatten(F.transform(ends, from_edge)))
+
+    def add(taken: Column, one: Column) -> Column:
+        free = ~F.exists(taken, lambda t: (t["begin"] < one["end"]) & (one["begin"] < t["end"]))
+        return F.when(free, F.concat(taken, F.array(F.struct(one["begin"].alias("begin"), one["end"].alias("end"))))).otherwise(taken)
+
+    none = F.array().cast("array<struct<begin:int,end:int>>")
+    return F.sort_array(F.aggregate(let(edges, candidates), none, add))
+
+
+def _accounts(value: Column, key: str) -> Column:
+    """Each account among numbers in a row is replaced; the others stay."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+
+    def replaced(places: Column) -> Column:
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+        return F.aggregate(
+            places,
+            start,
+            lambda done, at: F.struct(
+                F.concat(
+                    done["text"],
+                    digits.substr(done["end"] + 1, at["begin"] - done["end"]),
+                    _account(digits.substr(at["begin"] + 1, at["end"] - at["begin"]), key),
+                ).alias("text"),
+                at["end"].alias("end"),
+            ),
+            lambda done: F.concat(done["text"], digits.substr(done["end"] + 1, F.length(digits))),
+        )
+
+    return let(let(account_places(value), replaced), lambda new: _in_place(value, new))
+
+
 def _account(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last keeps the checksum, valid or not."""
 
@@ -82,7 +147,7 @@ def _account(value: Column, key: str) -> Column:
             ),
         )
 
-    return let(let(F.regexp_replace(value, "[^0-9]", ""), renamed), lambda digits: _in_place(value, digits))
+    return let(value, renamed)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -133,7 +198,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
         .when(value.startswith("+"), _phone(value, key))
-        .otherwise(_account(value, key))
+        .otherwise(_accounts(value, key))
     )
 
 
@@ -151,6 +216,10 @@ def pseudonymise(docs: DataFrame, key: str, *, doc_id: str = "doc_id", text: str
         F.zip_with(F.split("text", PRIVATE), F.col("found"), lambda part, value: F.concat(part, F.coalesce(pseudonym(value, key), F.lit("")))),
         "",
     )
+    in_row = F.filter("found", lambda value: value.rlike(r"^[0-9](?:[\x20-]?[0-9]){12,}$"))
+    n_accounts = F.aggregate(in_row, F.lit(0), lambda n, value: n + F.size(account_places(value)))
     return rows.select(
-        "doc_id", F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"), F.size("found").cast("long").alias("n_replaced")
+        "doc_id",
+        F.when(F.size("found") > 0, joined).otherwise(F.col("text")).alias("text"),
+        (F.size("found") - F.size(in_row) + n_accounts).cast("long").alias("n_replaced"),
     )

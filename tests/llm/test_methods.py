@@ -144,6 +144,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new[2].startswith("+1 (") and all(int(p) < 256 for p in new[5].split("."))
 
 
+def test_cards_keep_their_link_beside_other_numbers(spark):
+    # Made up for the test: card numbers with a valid checksum beside dates and short numbers.
+    card, grouped = "4111111111111111", "4111 1111 1111 1111"
+    texts = [card, f"{card} 05/27", f"12 {card} 05", f"{grouped} 05/27", f"2027 {grouped} 123", f"{card} 2001-12-31", f"{grouped} {grouped}"]
+    got = [(r.text, r.n_replaced) for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    new = got[0][0]
+    parted = " ".join(new[i : i + 4] for i in range(0, 16, 4))
+    assert new != card
+    assert got[1:5] == [(f"{new} 05/27", 1), (f"12 {new} 05", 1), (f"{parted} 05/27", 1), (f"2027 {parted} 123", 1)]
+    assert got[5][0].startswith(f"{new} ") and "2001-12-31" not in got[5][0] and got[5][1] == 2
+    assert got[6] == (f"{parted} {parted}", 2)
+
+
 def test_feistel_is_a_permutation(spark):
     bases = (F.lit(6).cast("long"), F.lit(7).cast("long"))
     pairs = spark.range(42).select(pseudonyms.feistel(F.floor(F.col("id") / 7), F.col("id") % 7, bases, "test", "key").alias("p"))
