@@ -14,7 +14,9 @@ from fieldlens.llm import (
     pseudonyms,
     quality_rules,
     secret_scan,
+    similarity_join,
     substring_dedup,
+    whitening,
 )
 
 
@@ -68,3 +70,24 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each part of each document goes in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share most of their wording, found exactly: to choose what to keep of each group."""
+    return similarity_join.group_similar_texts(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings on their eight strongest uncorrelated components, one row for each, so that
+    distances weigh all of them alike."""
+    done = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    places = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "place")
+    return done.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", places).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "place.whitened",
+        "place.explained",
+        "identity_error",
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.session import new_work_dir
@@ -23,6 +23,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``position``, which counts the rows from 0 in the order of the given columns.
+
+    Rows are sorted in ranges, so no task holds all of them. A row's position is its place in
+    its range and the rows of all earlier ranges. The sorted table is stored first, so that a
+    range that is computed anew can't shift the others.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = stored(ranges.select("*", F.spark_partition_id().alias("range_"), place.alias("place_")), "in-order")
+    before = Window.orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, whatever the number of rows.
+    sizes = ranges.groupBy("range_").agg(F.count("*").alias("size_"))
+    starts = sizes.select("range_", F.coalesce(F.sum("size_").over(before), F.lit(0)).alias("start_"))
+    placed = ranges.join(F.broadcast(starts), "range_")
+    return placed.withColumn("position", F.col("start_") + F.col("place_")).drop("range_", "place_", "start_")
+
+
 def text_of(df: DataFrame, column: str) -> Column:
     """The text column, with null read as the empty text."""
     return F.coalesce(df[column].cast("string"), F.lit(""))

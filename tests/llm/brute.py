@@ -23,16 +23,16 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def shingles(text: str | None) -> set:
+def shingles(text: str | None, size: int = 5) -> set:
     words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
-    if len(words) < 5:
+    if len(words) < size:
         return {tuple(words)} if words else set()
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
-def components(texts: dict[int, str | None], percent: int = 85) -> dict[int, tuple[int, int]]:
+def components(texts: dict[int, str | None], percent: int = 85, size: int = 5) -> dict[int, tuple[int, int]]:
     """Size of the shingle set and smallest linked id, by id."""
-    sets = {k: shingles(v) for k, v in texts.items()}
+    sets = {k: shingles(v, size) for k, v in texts.items()}
     parent = {k: k for k in texts}
 
     def root(k):
@@ -86,3 +86,40 @@ def notices(text: str | None) -> tuple[int, list[int], str]:
         if words[i : i + phrase.count(" ") + 1] == phrase.split()
     ]
     return len(words), [i for i, _ in hits], ",".join(sorted({label for _, label in hits}))
+
+
+def record_hash(values) -> str:
+    texts = [None if v is None else str(v) for v in values]
+    return digest("".join("-" if t is None else f"{len(t.encode())}:{t}" for t in texts))
+
+
+def folded(hashes: list[str]) -> tuple[str, list[str]]:
+    """The root above these nodes, and for each node its siblings on the way there."""
+    siblings, members = [""] * len(hashes), [[i] for i in range(len(hashes))]
+    while len(hashes) > 1:
+        above, above_members = [], []
+        for begin in range(0, len(hashes), 8):
+            run = hashes[begin : begin + 8]
+            for i, below in enumerate(members[begin : begin + 8]):
+                for leaf in below:
+                    siblings[leaf] += "".join(run[:i] + run[i + 1 :])
+            above.append(digest("".join(run)))
+            above_members.append([leaf for below in members[begin : begin + 8] for leaf in below])
+        hashes, members = above, above_members
+    return hashes[0], siblings
+
+
+def manifest(rows: list[dict]) -> list[tuple]:
+    """``doc_id, leaf, subroot, root, proof`` of each row, in order of group, id and hash."""
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row["lang"]].append((row["doc_id"] is not None, row["doc_id"] or 0, record_hash(row[f] for f in fields), row["doc_id"]))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [folded([leaf[2] for leaf in sorted(groups[name])]) for name in names]
+    root, above = folded([tree[0] for tree in trees])
+    return [
+        (leaf[3], leaf[2], subroot, root, digest(path + upper))
+        for name, (subroot, paths), upper in zip(names, trees, above)
+        for leaf, path in zip(sorted(groups[name]), paths)
+    ]
