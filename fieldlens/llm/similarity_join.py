@@ -17,7 +17,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.components import connected_components
@@ -27,6 +27,8 @@ from fieldlens.llm.word_arrays import Words, mixed, span_hashes, text_slices
 SHINGLE = 4
 # Shingles are counted in so many buckets. The counts only decide which ones are taken as rare.
 BUCKET_BITS, SLICES = 18, 16
+# A set has to share one in so many of its shingles, among its rarest ones.
+RARE_PART = 20
 # Shingles of a group's members together. Larger groups are dealt into parts.
 GROUP_SHINGLES = 1 << 17
 # Sets that one task compares with a group.
@@ -55,11 +57,17 @@ def _buckets(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def least_shared(size: int) -> int:
+    """How many of its rarest shingles a set of this size must share to be looked at."""
+    return size // RARE_PART + 1
+
+
 def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """As many of the rarest shingles as two similar sets can't both have for themselves."""
+    """As many of the rarest shingles as it takes to have ``least_shared`` in common with any
+    similar set, which may lack all others."""
     n = len(shingles)
     order = np.argsort(counts[_buckets(shingles)], kind="stable")
-    return shingles[order[: n - (percent * n + 99) // 100 + 1]]
+    return shingles[order[: n - (percent * n + 99) // 100 + least_shared(n)]]
 
 
 class TokenGroup:
@@ -125,22 +133,33 @@ def _signed(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return signed.where("slice is null").drop("slice", "counts"), counts.ravel()
 
 
-def _shared_tokens(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """``token, node, lead`` for rare shingles that different sets share; ``lead`` is one of them."""
+def _shared_tokens(docs: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """``token, node, lead`` for rare shingles that different sets share; ``lead`` is one of them.
+
+    Only sets (columns ``node, size``) that share enough of their rarest shingles are left.
+    """
     # As large as there are buckets, whatever the input.
     known = docs.sparkSession.sparkContext.broadcast(counts)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            sets = [s for s in shingle_sets(batch.column("text")) if len(s)]
-            tokens = [rarest(s, known.value, percent) for s in sets]
-            nodes = np.repeat(np.array([_fingerprint(s) for s in sets], np.int64), [len(t) for t in tokens])
+            found = [s for s in shingle_sets(batch.column("text")) if len(s)]
+            tokens = [rarest(s, known.value, percent) for s in found]
+            nodes = np.repeat(np.array([_fingerprint(s) for s in found], np.int64), [len(t) for t in tokens])
             flat = np.concatenate(tokens).astype(np.int64) if tokens else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(nodes)], ["token", "node"])
 
+    def shared(places: DataFrame) -> DataFrame:
+        leads = places.groupBy("token").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
+        return places.select("token", "node").join(leads.drop("last"), "token")
+
     tokens = stored(docs.select("text").mapInArrow(rare, "token long, node long"), "rare-shingles")
-    shared = tokens.groupBy("token").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    return stored(tokens.join(stored(shared.select("token", "lead"), "shared-shingles"), "token").distinct(), "token-places")
+    # Most shingles occur once. They go first, by a count that needs no node.
+    repeated = stored(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), "repeated-shingles")
+    places = stored(tokens.join(repeated.hint("merge"), "token").distinct(), "token-places")
+    places = stored(shared(places), "shared-places")
+    enough = places.groupBy("node").agg(F.count("*").alias("n")).join(sets, "node").where(F.col("n") > F.floor(F.col("size") / RARE_PART))
+    return stored(shared(places.join(stored(enough.select("node"), "likely-sets"), "node")), "likely-places")
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -152,7 +171,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
 
     texts = docs.select("text", text_key(F.col("text")).alias("text_key")).join(nodes, "text_key").select("node", "text")
-    return texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.groupBy("node").agg(F.first("text").alias("text")).mapInArrow(sets, "node long, shingles binary")
 
 
 def _in_groups(rows: DataFrame, visit: Callable[[Iterator[tuple]], Iterator[tuple[int, int]]]) -> DataFrame:
@@ -259,41 +278,38 @@ def _met(members: DataFrame, queries: DataFrame, sets: DataFrame) -> DataFrame:
 
 def similar_sets(docs: DataFrame, signed: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """``node, label`` for sets with links; sets that are connected have the same label."""
-    places = _shared_tokens(docs, counts, percent)
+    known = signed.where("size > 0").groupBy("node").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"))
+    known = stored(known, "distinct-sets")
+    places = _shared_tokens(docs, known.select("node", "size"), counts, percent)
     # The group of a set is the lead with which it shares most.
     leads = places.groupBy("node", "lead").agg(F.count("*").alias("n")).groupBy("node").agg(F.max_by("lead", F.struct("n", "lead")).alias("lead"))
-    texts = signed.where("size > 0").groupBy("node").agg(F.min("text_key").alias("text_key"), F.first("size").alias("size"))
-    nodes = stored(leads.join(texts, "node"), "grouped-sets")
+    nodes = stored(leads.join(known, "node"), "grouped-sets")
     parts = nodes.groupBy("lead").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).alias("parts"))
     part = F.xxhash64("lead", F.pmod(F.xxhash64("node"), F.col("parts")))
-    nodes = nodes.join(parts, "lead").select("node", "text_key", part.alias("part"))
-    sets = stored(_sets_of(docs, nodes.select("node", "text_key")), "shingle-sets")
-    members = stored(nodes.select("node", "part").join(sets, "node"), "groups")
+    groups = stored(nodes.join(parts, "lead").select("node", "text_key", part.alias("part")), "groups")
+    sets = stored(_sets_of(docs, groups.select("node", "text_key")), "shingle-sets")
 
-    alone = members.select("part", F.lit(0).alias("turn"), F.lit(1).alias("member"), "node", F.col("node").alias("label"), "shingles")
+    alone = groups.join(sets, "node").select("part", F.lit(0).alias("turn"), F.lit(1).alias("member"), "node", F.col("node").alias("label"), "shingles")
     links = stored(_in_groups(alone, _open(percent, among_members=True)), "links")
     labels = connected_components(links)
 
-    def labelled(rows: DataFrame) -> DataFrame:
-        return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-
-    members = stored(labelled(members), "labelled-groups")
-    sizes = members.groupBy("part").agg(F.count("*").alias("n_members"))
-    named = members.select("node", "label", "part").join(sizes, "part")
-    named = stored(places.select("token", "node").join(named, "node"), "labelled-places")
+    sizes = groups.groupBy("part").agg(F.count("*").alias("n_members"))
+    groups = groups.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"), "part")
+    groups = stored(groups.join(sizes, "part"), "labelled-groups")
+    named = stored(places.select("token", "node").join(groups, "node"), "labelled-places")
     # Of two groups, the members of the smaller one are compared with the other.
-    groups = named.groupBy("token", F.struct("n_members", "part").alias("group")).agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    own: Column = F.struct("n_members", "part")
+    others = named.groupBy("token", F.struct("n_members", "part").alias("group")).agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    smaller = F.struct("n_members", "part") < F.col("group")
     new = (F.col("least") != F.col("label")) | (F.col("most") != F.col("label"))
-    queries = named.join(groups, "token").where((own < F.col("group")) & new).select("node", "label", F.col("group.part").alias("part")).distinct()
+    queries = named.join(others, "token").where(smaller & new).select("node", "label", F.col("group.part").alias("part")).distinct()
     queries = stored(queries, "queries")
     if queries.isEmpty():
         return labels
-    asked = members.join(queries.select("part").distinct(), "part", "left_semi")
-    unions = stored(_unions(asked), "token-groups").select("part", F.col("part").alias("node"), F.lit(None).cast("long").alias("label"), "shingles")
+    asked = groups.join(queries.select("part").distinct(), "part", "left_semi").select("part", "node", "label")
+    unions = stored(_unions(asked.join(sets, "node")), "token-groups").select("part", F.col("part").alias("node"), F.lit(None).cast("long").alias("label"), "shingles")
     likely = _in_groups(_met(unions, queries, sets), _bounded(percent))
-    likely = stored(likely.select(F.col("a").alias("node"), F.col("b").alias("part")), "open-groups")
-    more = stored(_in_groups(_met(members, queries.join(likely, ["node", "part"]), sets), _open(percent, among_members=False)), "links")
+    likely = stored(queries.join(likely.select(F.col("a").alias("node"), F.col("b").alias("part")), ["node", "part"]), "open-groups")
+    more = stored(_in_groups(_met(asked.join(sets, "node"), likely, sets), _open(percent, among_members=False)), "links")
     return labels if more.isEmpty() else connected_components(links.union(more))
 
 
