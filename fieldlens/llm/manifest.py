@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlens.llm.tables import numbered, stored
@@ -32,20 +32,22 @@ BLOCK_BITS = 12
 
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
+# Leaves of one run have all siblings in common but the first ones. So only one of them, which
+# leads, notes those for its run.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT position, block, parent, place, hash AS folded, 0 AS step,
-         CAST(NULL AS ARRAY<BINARY>) AS siblings, CAST(NULL AS BINARY) AS subroot
+  SELECT position, run, leads, block, parent, place, hash AS folded, 0 AS step,
+         CAST(NULL AS BINARY) AS siblings, CAST(NULL AS BINARY) AS subroot
   FROM {leaves}
   UNION ALL
-  SELECT /*+ MERGE(n) */ c.position, c.block, n.parent, n.place,
+  SELECT /*+ MERGE(n) */ c.position, c.run, c.leads, c.block, n.parent, n.place,
          unhex(sha2(array_join(transform(n.children, (h, i) -> lower(hex(IF(i = c.place, c.folded, h)))), ''), 256)),
          c.step + 1,
-         filter(n.children, (h, i) -> i != c.place),
+         IF(c.leads OR c.step = 0, unhex(array_join(transform(filter(n.children, (h, i) -> i != c.place), h -> hex(h)), '')), NULL),
          IF(n.joins_groups, n.children[c.place], NULL)
   FROM climb c JOIN {nodes} n ON c.parent = n.node AND c.block = n.block
 )
-SELECT position, step, folded, siblings, subroot FROM climb
+SELECT position, run, step, folded, siblings, subroot FROM climb
 """
 
 
@@ -156,7 +158,7 @@ def prove_rows(
         ),
         "leaves",
     )
-    ordered = stored(numbered(hashed, "group", "doc_id", "leaf"), "numbered-leaves")
+    ordered = numbered(hashed, "group", "doc_id", "leaf")
     groups = ordered.groupBy("group").agg(F.min("position").alias("group_start"), F.count("*").alias("group_size"))
     groups = stored(numbered(groups, "group_start").withColumnRenamed("position", "group_at").withColumnRenamed("group", "name"), "groups")
     n_groups, largest = groups.agg(F.count("*"), F.max("group_size")).first()
@@ -175,32 +177,39 @@ def prove_rows(
     top = root.where("parent is null").select("hash").first()
     whole = F.lit(bytes(top["hash"]) if top else None).cast("binary")
 
-    claims = leaves.select("position", F.shiftright("position", BLOCK_BITS).alias("block"), "parent", "place", F.coalesce("found", "hash").alias("hash"))
+    # A group's only row has no run of its own.
+    alone = F.col("group_size") == 1
+    run = F.when(alone, -1 - F.col("position")).otherwise(F.col("parent")).alias("run")
+    claims = leaves.select("position", run, (alone | (F.col("place") == 0)).alias("leads"), F.shiftright("position", BLOCK_BITS).alias("block"), "parent", "place", F.coalesce("found", "hash").alias("hash"))
     if nodes is None:
-        steps = claims.select("position", F.lit(0).alias("step"), F.col("hash").alias("folded"), F.lit(None).cast("array<binary>").alias("siblings"), F.lit(None).cast("binary").alias("subroot"))
+        nothing = F.lit(None).cast("binary")
+        steps = claims.select("position", "run", F.lit(0).alias("step"), F.col("hash").alias("folded"), nothing.alias("siblings"), nothing.alias("subroot"))
     else:
         blocks = F.sequence(F.shiftright("since", BLOCK_BITS), F.shiftright("until", BLOCK_BITS))
         joins_groups = F.shiftright("node", LEVEL_BITS) == TOP + 1
         nodes = nodes.select("node", "parent", "place", "children", joins_groups.alias("joins_groups"), F.explode(blocks).alias("block"))
-        nodes = stored(nodes, "tree")
-        with _any_number_of_rows(docs.sparkSession):
-            steps = stored(docs.sparkSession.sql(CLIMB, leaves=claims, nodes=nodes), "climb")
+        steps = docs.sparkSession.sql(CLIMB, leaves=claims, nodes=stored(nodes, "tree"))
 
-    steps = steps.unionByName(ordered.select("position", "doc_id", "leaf"), allowMissingColumns=True)
-    proofs = steps.groupBy("position").agg(
+    ids = leaves.select("position", run, "doc_id", F.col("hash").alias("leaf"))
+    # A run has eight rows at most, so both steps can follow one exchange.
+    proofs = steps.unionByName(ids, allowMissingColumns=True).repartition("run").groupBy("run", "position").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("leaf").alias("leaf"),
-        F.max("subroot").alias("subroot"),
+        F.coalesce(F.max("subroot"), whole).alias("subroot"),
         F.max_by("folded", "step").alias("folded"),
-        F.sort_array(F.collect_list(F.when(F.col("step") > 0, F.struct("step", "siblings")))).alias("path"),
+        F.max(F.when(F.col("step") == 1, F.col("siblings"))).alias("first"),
+        F.sort_array(F.collect_list(F.when((F.col("step") > 1) & F.col("siblings").isNotNull(), F.struct("step", "siblings")))).alias("further"),
     )
-    siblings = F.array_join(F.transform(F.flatten(F.col("path.siblings")), _hex), "")
+    above = F.max(F.array_join(F.transform("further.siblings", _hex), "")).over(Window.partitionBy("run"))
+    proof = F.unhex(F.sha2(F.concat(F.coalesce(_hex(F.col("first")), F.lit("")), above), 256))
+    with _any_number_of_rows(docs.sparkSession):
+        proofs = stored(proofs.select("doc_id", "leaf", "subroot", "folded", proof.alias("proof")), "proofs")
     return proofs.select(
         "doc_id",
         _hex(F.col("leaf")).alias("leaf"),
-        _hex(F.coalesce("subroot", whole)).alias("subroot"),
+        _hex(F.col("subroot")).alias("subroot"),
         _hex(whole).alias("root"),
-        F.sha2(siblings, 256).alias("proof_sha256"),
+        _hex(F.col("proof")).alias("proof_sha256"),
         _hex(F.col("folded")).alias("folded_root"),
         (F.col("folded") == whole).alias("verified"),
     )
