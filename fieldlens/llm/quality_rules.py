@@ -6,8 +6,9 @@ host. Lines above the limits are removed, and a document of which hardly anythin
 rejected.
 
 Copies of a document would make all its lines look like boilerplate. So near copies on a host
-are found first, by minimal hashes over the five-word windows of whole texts, and each group of
-them counts as one document. Common lines alone join two documents only if they are most of both.
+are found first, by the least hashes of their word pairs, and each group of them counts as one
+document. A changed word costs two pairs, while words of a page's own bring as many new ones as
+they are. So pages with a tenth of their own words are told apart, whatever else they share.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from fieldlens.llm.tables import WORD_GAP, let, stored, text_of, window_hashes
 
 # Words of a text whose places fit into the low bits of a hash.
 _PLACES = 1 << 24
-# Near copies agree in one of so many bands of minimal hashes. A band lies within common lines
-# with the chance of their share in the text to the power of its rows.
-_BANDS, _ROWS = 6, 6
-# Smallest window hashes of a text that stand for all of them.
+# Near copies agree in one of so many bands, each made of the least hashes in an order of its own.
+# Texts that share 80 of 100 word pairs agree in a band with a chance of 3 percent.
+_BANDS, _ROWS = 8, 16
+# Smallest pair hashes of a text that stand for all of them.
 _SAMPLE = 64
 
 
@@ -101,18 +102,18 @@ def _page_key(text: Column, host: Column) -> Column:
 
 
 def _copy_bands(text: Column, host: Column) -> Column:
-    """Keys of which near copies on one host share at least one; none for under five words."""
+    """Keys of which near copies on one host share at least one; none for texts of one word."""
     plain = F.lower(F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[0-9]+", "0")).otherwise(text))
-    windows = window_hashes(F.array_remove(F.split(plain, WORD_GAP), ""), 5)
+    pairs = F.array_distinct(window_hashes(F.array_remove(F.split(plain, WORD_GAP), ""), 2))
 
     def bands(sample: Column) -> Column:
-        def least(order: int) -> Column:
-            return F.array_min(F.transform(sample, lambda h: F.xxhash64(h, F.lit(order))))
+        def key(band: int) -> Column:
+            least = F.slice(F.sort_array(F.transform(sample, lambda h: F.xxhash64(h, F.lit(band)))), 1, _ROWS)
+            return F.xxhash64(host, F.lit(band), least)
 
-        keys = [F.xxhash64(host, F.lit(band), *(least(band * _ROWS + row) for row in range(_ROWS))) for band in range(_BANDS)]
-        return F.when(F.size(sample) > 0, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(sample) > 0, F.array(*map(key, range(_BANDS)))).otherwise(F.array().cast("array<bigint>"))
 
-    return let(F.slice(F.sort_array(windows), 1, _SAMPLE), bands)
+    return let(F.slice(F.sort_array(pairs), 1, _SAMPLE), bands)
 
 
 def _originals(pages: DataFrame) -> DataFrame:
@@ -123,7 +124,9 @@ def _originals(pages: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(docs: DataFrame, text: str, host: str, limits: LineLimits) -> DataFrame:
-    """The hashes (column ``line``) of all lines above the limits."""
+    """``of_host, boilerplate``: the hashes of all lines above the limits, for each host with some.
+
+    A host has few of them, as each is on a fixed share of its pages."""
     of_host, whole = F.coalesce(docs[host].cast("string"), F.lit("")), text_of(docs, text)
     pages = docs.select(
         F.xxhash64(of_host).alias("host"),
@@ -141,26 +144,23 @@ def boilerplate_lines(docs: DataFrame, text: str, host: str, limits: LineLimits)
     counts = stored(counts.where((F.col("pages") >= limits.documents) | (F.col("line") == 0)), "line-counts")
     hosts = counts.where("line = 0").select("host", F.col("pages").alias("host_pages"))
     frequent = counts.where((F.col("line") != 0) & (F.col("pages") >= limits.documents)).join(hosts, "host")
-    return stored(frequent.where(F.col("pages") >= limits.host_share * F.col("host_pages")).select("line"), "boilerplate")
-
-
-def _removals(docs: DataFrame, text: str, host: str, limits: LineLimits) -> DataFrame:
-    """For each text of a host with boilerplate: its removed characters and line numbers."""
-    of_host, whole = F.coalesce(docs[host].cast("string"), F.lit("")), text_of(docs, text)
-    lines = docs.select(
-        _page_key(whole, of_host).alias("page"),
-        F.posexplode(F.arrays_zip(_line_hashes(whole, of_host).alias("line"), F.transform(F.split(whole, "\n"), F.length).alias("size"))).alias("at", "found"),
-    ).select("page", "at", "found.line", "found.size")
-    hits = lines.join(boilerplate_lines(docs, text, host, limits), "line").groupBy("page", "at").agg(F.max("size").alias("size"))
-    return stored(
-        hits.groupBy("page").agg(F.sum("size").alias("removed_chars"), F.sort_array(F.collect_list("at")).alias("removed_lines")),
-        "removed-lines",
+    frequent = frequent.where(F.col("pages") >= limits.host_share * F.col("host_pages"))
+    return stored(frequent.groupBy(F.col("host").alias("of_host")).agg(F.collect_set("line").alias("boilerplate")), "boilerplate")
+
+
+def _judged(rows: DataFrame, lines: DataFrame, text: Column, host: Column, limits: LineLimits) -> DataFrame:
+    """Add ``base_failed``, ``line_hashes``, ``removed`` (hashes of the text's boilerplate lines, or
+    null) and ``depleted`` to rows with their measures."""
+    rows = rows.join(lines, F.xxhash64(host) == F.col("of_host"), "left").withColumn("line_hashes", F.when(F.col("boilerplate").isNotNull(), _line_hashes(text, host)))
+    common = F.array_intersect("line_hashes", "boilerplate")
+    rows = rows.withColumn("removed", let(common, lambda found: F.when(F.size(found) > 0, found)))
+    sizes = F.zip_with(
+        F.split(text, "\n"), "line_hashes", lambda line, h: F.when(F.array_contains("removed", h), F.length(line)).otherwise(0)
     )
-
-
-def _depleted(text: Column, removed_chars: Column, limits: LineLimits) -> Column:
     whole = F.length(F.regexp_replace(text, "\n", ""))
-    return F.coalesce(whole - removed_chars < limits.least_left * whole, F.lit(False))
+    left = whole - F.aggregate(sizes, F.lit(0), lambda total, size: total + F.coalesce(size, F.lit(0)))
+    depleted = F.when(F.col("removed").isNotNull(), left < limits.least_left * whole).otherwise(False)
+    return rows.withColumns({"base_failed": _fails_base(), "depleted": depleted})
 
 
 def judge_documents(
@@ -172,15 +172,10 @@ def judge_documents(
     repeated five-word windows. Null texts are empty and so fail. Documents without a host
     share the empty host. Repeated rows are judged alike, each with a row of its own.
     """
-    of_host, whole = F.coalesce(docs[host].cast("string"), F.lit("")), text_of(docs, text)
-    measured = docs.select(
-        docs[doc_id].alias("doc_id"),
-        _page_key(whole, of_host).alias("page"),
-        F.length(F.regexp_replace(whole, "\n", "")).alias("chars"),
-        text_measures(whole).alias("measures"),
-    ).select("doc_id", "page", "chars", "measures.*")
-    judged = measured.join(_removals(docs, text, host, limits), "page", "left").withColumn("base_failed", _fails_base())
-    depleted = F.coalesce(F.col("chars") - F.col("removed_chars") < limits.least_left * F.col("chars"), F.lit(False))
+    rows = docs.select(docs[doc_id].alias("doc_id"), text_of(docs, text).alias("text"), F.coalesce(docs[host].cast("string"), F.lit("")).alias("host"))
+    rows = rows.withColumn("measures", text_measures(F.col("text"))).select("doc_id", "text", "host", "measures.*")
+    judged = _judged(rows, boilerplate_lines(docs, text, host, limits), F.col("text"), F.col("host"), limits)
+    removed = F.size(F.filter("line_hashes", lambda h: F.array_contains("removed", h)))
     return judged.select(
         "doc_id",
         "n_words",
@@ -189,8 +184,8 @@ def judge_documents(
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & ~depleted).alias("kept"),
-        F.greatest(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed_lines"),
+        (~F.col("base_failed") & ~F.col("depleted")).alias("kept"),
+        F.when(F.col("removed").isNotNull(), removed).otherwise(0).cast("long").alias("n_removed_lines"),
     )
 
 
@@ -201,25 +196,17 @@ def _fails_base() -> Column:
 def clean_documents(docs: DataFrame, *, text: str = "text", host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
     """The documents that pass, without their boilerplate lines; all columns are kept.
 
-    A document is judged by the text that it came with. Its other columns, whatever their
-    names, pass unchanged.
+    A document is judged by the text that it came with: null and empty texts fail, and repeated
+    rows pass or fail alike. Its other columns, whatever their names, pass unchanged.
     """
-    of_host, whole = F.coalesce(docs[host].cast("string"), F.lit("")), text_of(docs, text)
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), whole.alias("whole"), _page_key(whole, of_host).alias("page"))
-    rows = rows.withColumn("measures", text_measures(F.col("whole"))).select("row", "whole", "page", "measures.n_words", "measures.n_repeat_words")
-    rows = rows.where(~_fails_base()).join(_removals(docs, text, host, limits), "page", "left")
-    rows = rows.where(~_depleted(F.col("whole"), F.col("removed_chars"), limits))
-
-    def without(lines: Column) -> Column:
-        edges = F.concat(F.array(F.lit(-1)), F.col("removed_lines"), F.array(F.size(lines)))
-        runs = let(
-            edges,
-            lambda e: F.transform(
-                F.sequence(F.lit(0), F.size(e) - 2),
-                lambda i: F.slice(lines, F.get(e, i) + 2, F.get(e, i + 1) - F.get(e, i) - 1),
-            ),
-        )
-        return F.array_join(F.flatten(runs), "\n")
-
-    cleaned = F.when(F.col("removed_lines").isNull(), F.col("row")[text]).otherwise(let(F.split("whole", "\n"), without))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    whole = F.coalesce(F.col("row")[text].cast("string"), F.lit(""))
+    rows = rows.withColumn("measures", text_measures(whole)).select("row", "measures.n_words", "measures.n_repeat_words").where(~_fails_base())
+    lines = boilerplate_lines(docs, text, host, limits)
+    rows = _judged(rows, lines, whole, F.coalesce(F.col("row")[host].cast("string"), F.lit("")), limits).where(~F.col("depleted"))
+    pairs = F.filter(
+        F.arrays_zip(F.split(whole, "\n").alias("line"), F.col("line_hashes").alias("hash")),
+        lambda pair: ~F.coalesce(F.array_contains("removed", pair["hash"]), F.lit(False)),
+    )
+    cleaned = F.when(F.col("removed").isNull(), F.col("row")[text]).otherwise(F.array_join(pairs["line"], "\n"))
     return rows.select(F.col("row").withField(text, cleaned).alias("row")).select("row.*")

@@ -40,6 +40,16 @@ def test_boilerplate_is_found_whatever_its_hash(spark):
     assert [got[i] for i in range(len(got))] == [1] * len(pages) + [0] * len(near)
 
 
+def test_pages_that_are_mostly_boilerplate_are_rejected(spark):
+    menu = "\n".join(prose(1000 + i, 16).replace("\n", " ") for i in range(5))
+    pages = [f"{menu}\n{prose(2000 + i, 8)}" for i in range(200)]
+    docs = documents(spark, pages).withColumn("source", F.lit("host"))
+    rows = quality_rules.judge_documents(docs).collect()
+    assert {r.n_removed_lines for r in rows} == {5}
+    assert not any(r.kept or r.base_failed for r in rows)
+    assert quality_rules.clean_documents(docs).isEmpty()
+
+
 def test_entropy_follows_the_window():
     text = "aaabbbcdefghijklmnopaaaaaaaaaaaaaaaaaaaaaaaazyxwvut"
     windows = [text[i : i + 20] for i in range(len(text) - 19)]
