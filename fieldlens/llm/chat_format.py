@@ -71,12 +71,22 @@ def _is_attachment(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")).isin("image", "audio", "document")
 
 
-def _visit(part: Column, template: ChatTemplate) -> Column:
-    """The part's place in the body: its escaped text, or the placeholder of its kind."""
+def _body(parts: Column, template: ChatTemplate) -> Column:
+    """Visit all parts in order: escaped text, and the placeholder of its kind for anything else.
+
+    Neighbouring texts are joined before they are escaped, or a control string could be put
+    together from several parts.
+    """
     before, after = template.placeholder.split("{kind}")
-    return F.when(
-        _is_attachment(part), F.concat(F.lit(before), part["kind"], F.lit(after))
-    ).otherwise(escape(F.coalesce(part["text"], F.lit("")), template))
+
+    def visit(done: Column, part: Column) -> Column:
+        mark = F.concat(done["body"], escape(done["text"], template), F.lit(before), part["kind"], F.lit(after))
+        attached = F.struct(mark.alias("body"), F.lit("").alias("text"))
+        text = F.struct(done["body"].alias("body"), F.concat(done["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))
+        return F.when(_is_attachment(part), attached).otherwise(text)
+
+    nothing = F.struct(F.lit("").alias("body"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, visit, lambda done: F.concat(done["body"], escape(done["text"], template)))
 
 
 def _expanded_tokens(part: Column, template: ChatTemplate) -> Column:
@@ -116,7 +126,7 @@ def format_conversations(
         turns[conversation].alias("conv"),
         turns[turn].alias("turn"),
         F.coalesce(turns[role].cast("string"), F.lit("")).alias("role"),
-        F.array_join(F.transform(content, lambda p: _visit(p, template)), "").alias("body"),
+        _body(content, template).alias("body"),
         F.transform(
             F.filter(content, _is_attachment),
             lambda p: F.struct(p["kind"].alias("kind"), p["uri"].alias("uri"), _expanded_tokens(p, template).alias("tokens")),

@@ -186,7 +186,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, *, doc_id: str
     return rows.join(find_leaks(docs, benchmark, text=text), "text_key").select("doc_id", "item_id", "share", "n_details", "n_changed")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(docs, benchmark, text=text).select(F.col("text_key").alias("leaked")).distinct()
-    return docs.join(stored(leaks, "leaked-texts"), text_key(text_of(docs, text)) == F.col("leaked"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_text: str = "text", least_words: int = 5) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Items with fewer than ``least_words`` words, such as plain answers, are in many clean texts
+    and drop none. Documents with null or empty texts stay, and repeated rows stay or go alike.
+    """
+    long_enough = F.size(_split(text_of(benchmark, item_text))) >= least_words
+    leaks = find_leaks(docs, benchmark.where(long_enough), text=text, item_text=item_text)
+    leaks = stored(leaks.select(F.col("text_key").alias("leaked")).distinct(), "leaked-texts")
+    return docs.join(leaks, text_key(text_of(docs, text)) == leaks["leaked"], "left_anti")

@@ -86,11 +86,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def random_spans(text: str, known: list[Span]) -> list[Span]:
-    """Strings with a window of high entropy that are neither allowed nor part of a known span."""
+    """Strings with a window of high entropy that are neither allowed nor part of a known span.
+
+    One that reaches beyond a known span counts: the rest of it is secret too."""
     found = []
     for m in _CANDIDATE.finditer(text):
         string = m[0]
-        if any(p.fullmatch(string) for p in ALLOWED) or any(s.start < m.end() and m.start() < s.end for s in known):
+        if any(p.fullmatch(string) for p in ALLOWED) or any(s.start <= m.start() and m.end() <= s.end for s in known):
             continue
         limit = next(bits for chars, bits in CLASSES if chars.fullmatch(string))
         if highest_entropy(string) >= limit:
