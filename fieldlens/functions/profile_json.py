@@ -59,7 +59,18 @@ def parsed_json(text: Column, statistics: Sequence[str] = STATISTICS) -> Column:
     signed = F.regexp_replace(trimmed, r"(:\s*-0(?:\.0+)?)(?=[\s,}])", "$1E0")
     members = ", ".join([f"`{s}` variant" for s in statistics] + ["unusable string"])
     v = F.from_json(signed, members, STRICT_JSON)
-    return F.when(v["unusable"].isNull(), v)
+    return F.when(v["unusable"].isNull() & _is_one_value(trimmed), v)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text ends where its first JSON value does.
+
+    The parser stops there and accepts whatever follows. So the text has to be valid as the only
+    element of an array and as the only member of an object; nothing more fits both.
+    """
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string, unusable string", STRICT_JSON)
+    return F.coalesce((F.size(element) == 1) & member["unusable"].isNull(), F.lit(False))
 
 
 def statistic_from_json(v: Column, key: str) -> Column:

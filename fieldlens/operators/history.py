@@ -3,7 +3,7 @@ profile per column and drift against a fresh profile."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.profile_json import parsed_json, profile_to_json, statistics_from_json
@@ -73,3 +73,39 @@ def drift(current: DataFrame, stored: DataFrame) -> DataFrame:
         (F.col("current") - F.col("stored")).alias("change"),
         "stored_profile_id",
     )
+
+
+def compacted_history(history: DataFrame) -> DataFrame:
+    """The latest usable history row of each dataset, column and target, exactly as stored.
+
+    Columns are told apart without regard to case and surrounding white space. Of rows with the
+    same ``computed_at``, the larger ``profile_id`` wins. The result is a history of its own: it
+    can be compacted again, and together with rows appended since it stands for all rows so far.
+    """
+    usable = history.where(parsed_json(F.col("profile_json")).isNotNull())
+    groups = usable.groupBy("dataset", "target_col", F.lower(trimmed(F.col("column_name"))).alias("_column"))
+    latest = groups.agg(F.max_by(F.struct(*history.columns), F.struct("computed_at", "profile_id")).alias("_latest"))
+    return latest.select("_latest.*")
+
+
+def profiles_as_of(days: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each day and column, the latest profile computed before the day began (UTC).
+
+    ``days`` has one date column ``day``; ``profiles`` has ``column_key``, ``computed_at``,
+    ``profile_id`` and further columns, which pass through. Days before a column's first profile
+    are missing from the result.
+
+    Profiles of one day collapse first, so a column's timeline never has more than two rows for
+    each calendar day, however long the history.
+    """
+    known_from = F.date_add(F.date_from_unix_date(F.floor(F.unix_micros("computed_at") / F.lit(86_400_000_000)).cast("int")), 1)
+    carried = F.struct(*profiles.columns)
+    daily = profiles.groupBy("column_key", known_from.alias("day")).agg(F.max_by(carried, F.struct("computed_at", "profile_id")).alias("profile"))
+    wanted = daily.select("column_key").distinct().join(F.broadcast(days.select("day").distinct()))
+    timeline = daily.select("column_key", "day", "profile", F.lit(False).alias("asked")).union(
+        wanted.select("column_key", "day", F.lit(None).cast(daily.schema["profile"].dataType), F.lit(True))
+    )
+    # A profile that is known from this day on comes before the question for the day.
+    so_far = Window.partitionBy("column_key").orderBy("day", "asked")
+    latest = timeline.withColumn("profile", F.last("profile", ignorenulls=True).over(so_far))
+    return latest.where(F.col("asked") & F.col("profile").isNotNull()).select("day", "profile.*")

@@ -78,6 +78,24 @@ def _is_constant(highest: str, lowest: str) -> Column:
     return (F.col(highest) == F.col(lowest)) & ~F.isnan(highest) & (F.abs(F.col(highest)) != float("inf"))
 
 
+def _not_finite(highest: str, lowest: str) -> Column:
+    """Whether a side has a NaN, which is above all numbers, or an infinite value."""
+    return F.isnan(highest) | (F.abs(F.col(highest)) == float("inf")) | (F.abs(F.col(lowest)) == float("inf"))
+
+
+def _pearson_of_sums() -> Column:
+    """Pearson's r from centred sums: null for fewer than two pairs, NaN where a NaN or infinity
+    takes part, null for a constant side."""
+    not_finite = _not_finite("_pxmax", "_pxmin") | _not_finite("_pymax", "_pymin")
+    constant = _is_constant("_pxmax", "_pxmin") | _is_constant("_pymax", "_pymin")
+    return (
+        F.when(F.coalesce(F.col("_np"), F.lit(0)) < 2, F.lit(None))
+        .when(not_finite, F.lit(float("nan")))
+        .when(constant, F.lit(None))
+        .otherwise(F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy")))
+    )
+
+
 def spearman_null_mode(value: str | None) -> str:
     """Normalise a ``spearman_nulls`` setting; null means ``zero``."""
     mode = "zero" if value is None else str(value).strip().lower()
@@ -292,15 +310,12 @@ def _series_window_stats(pairs: DataFrame, gk: list[str], wanted: list[str], mod
     stats = windowed.groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
 
     constant_x = _is_constant("max", "min")
-    constant_pair = _is_constant("_pxmax", "_pxmin") | _is_constant("_pymax", "_pymin")
     finished = {
         "mean": F.col("_sum") / F.col("_n"),
         "std": F.when(F.col("_n") < 2, F.lit(None))
         .when(constant_x, F.lit(0.0))
         .otherwise(F.sqrt(F.col("_m2") / (F.col("_n") - 1))),
-        "cor_pearson": F.when((F.col("_np") < 2) | constant_pair, F.lit(None)).otherwise(
-            F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy"))
-        ),
+        "cor_pearson": _pearson_of_sums(),
         "cor_spearman": F.try_divide(F.col("_rxy"), F.sqrt("_rxx") * F.sqrt("_ryy")),
     }
     out = [F.col(c) for c in keys]
@@ -679,15 +694,9 @@ def _weighted_moments(pairs: DataFrame, gk: list[str] = (), small: bool = True)
     )
     out = join_on(first, F.broadcast(second) if small else second, keys)
     constant_x = _is_constant("max", "min")
-    constant_pair = _is_constant("_pxmax", "_pxmin") | _is_constant("_pymax", "_pymin")
     std = (
         F.when(F.col("_n") < 2, F.lit(None))
         .when(constant_x, F.lit(0.0))
         .otherwise(F.sqrt(F.col("_m2") / (F.col("_n") - 1)))
     )
-    pearson_r = (
-        F.when(F.col("_np") < 2, F.lit(None))
-        .when(constant_pair, F.lit(None))
-        .otherwise(F.try_divide(F.col("_sxy"), F.sqrt("_sxx") * F.sqrt("_syy")))
-    )
-    return out.select(*keys, "max", "min", "mean", std.alias("std"), pearson_r.alias("cor_pearson"))
+    return out.select(*keys, "max", "min", "mean", std.alias("std"), _pearson_of_sums().alias("cor_pearson"))

@@ -187,6 +187,12 @@ def profile_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile(df, JOB_MEASURES, TARGET, group_by=["station_id"])
 
 
+def profile_per_station_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`profile_per_station`, with exact distinct counts and quantiles."""
+    df = index_labels(observations(spark, tables_dir), ["RainTomorrow"]).where(F.col("station_id").isNotNull())
+    return profile(df, JOB_MEASURES, TARGET, group_by=["station_id"], exact=True)
+
+
 def utc_month(ts: Column) -> Column:
     """First day of the timestamp's UTC month, whatever the session time zone."""
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")), "month")

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldlens.operators.history import drift, export_profiles, import_profiles, latest_profiles
+from fieldlens.operators.history import compacted_history, drift, export_profiles, import_profiles, latest_profiles
 from fieldlens.operators.profile import STATISTICS, profile
 from fieldlens.plans.column_stats import (
     indexed_observations,
@@ -103,3 +103,13 @@ def append_profile_history(spark: SparkSession, tables_dir: str, history_dir: st
     run_id = rows.first()["run_id"]
     rows.write.mode("append").parquet(target_dir)
     return spark.read.parquet(target_dir).where(F.col("run_id") == run_id)
+
+
+def profile_history_compaction(spark: SparkSession, tables_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """Fold the profile history into a stored table with the latest row of each dataset, column
+    and target, so that readers need not go through all earlier runs.
+
+    The table goes to ``compacted_dir``, which must be new, or below the checkpoint folder."""
+    path = compacted_dir or new_work_dir(spark, "profile_history_compacted")
+    compacted_history(read_table(spark, tables_dir, "profile_history")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -66,13 +66,19 @@ STORED = [
     (10, " "),
     (11, "7"),
     (12, "{}"),
+    (13, '{"max":1} xyz'),
+    (14, '{"max":1}{"max":2}'),
+    (15, '{"max":1}}'),
+    (16, '{"max":1}]'),
+    (17, '{"max":1},{"max":2}'),
+    (18, '{"max":1},"min":2'),
 ]
 
 
 def test_import_parses_and_quarantines(spark):
     df = spark.createDataFrame(STORED, "profile_id long, profile_json string").withColumn("column_name", F.lit("c"))
     good, bad = import_profiles(df)
-    assert sorted(r["profile_id"] for r in bad.collect()) == [2, 3, 4, 7, 8, 9, 10, 11]
+    assert sorted(r["profile_id"] for r in bad.collect()) == [2, 3, 4, 7, 8, 9, 10, 11, *range(13, 19)]
     rows = {r["profile_id"]: r for r in good.collect()}
     assert rows[1]["max"] == 1017.6 and math.isnan(rows[1]["min"]) and rows[1]["mean"] is None
     assert rows[1]["std"] is None and rows[1]["distinct"] == 5.0 and rows[1]["median"] is None

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlens.operators import ranks
 from fieldlens.operators.profile import STATISTICS, profile, profile_pair_counts
 from tests.helpers import close, rows_close
 
@@ -220,3 +221,13 @@ def test_spearman_with_nan_and_infinity_against_brute_force(spark, mode, seed):
         xr, yr = xs[keep], ys[keep]
     want = float(np.corrcoef(xr.rank(), yr.rank())[0, 1])
     assert close(got["cor_spearman"], want, 1e-9)
+
+
+@pytest.mark.parametrize("single_task_rows", [1_000_000, 0])
+def test_nan_comes_before_a_constant_side(spark, monkeypatch, single_task_rows):
+    monkeypatch.setattr(ranks, "SINGLE_TASK_ROWS", single_task_rows)
+    odd = [(math.nan, math.inf, 1.0, 7.0), (2.0, 2.0, 2.0, 7.0), (3.0, 3.0, 3.0, 7.0)]
+    df = spark.createDataFrame(odd, "a double, b double, c double, y double")
+    for statistics in (STATISTICS, ["cor_pearson"]):
+        rows = {r.column_name: r.cor_pearson for r in profile(df, ["a", "b", "c"], "y", statistics=statistics).collect()}
+        assert math.isnan(rows["a"]) and math.isnan(rows["b"]) and rows["c"] is None
