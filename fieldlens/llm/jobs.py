@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +48,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "change-me") -> DataFrame:
-    """Documents with private values replaced by linked pseudonyms. Production runs pass a secret key."""
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with private values replaced by linked pseudonyms.
+
+    The key is the session's setting ``spark.fieldlens.pseudonym.secret``. Without it each run
+    draws its own, so values are linked within the run only and nobody can undo them.
+    """
+    key = spark.conf.get("spark.fieldlens.pseudonym.secret", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(_table(spark, tables_dir, "documents"), key)
 
 

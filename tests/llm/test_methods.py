@@ -141,7 +141,7 @@ def luhn(number: str) -> int:
 
 def test_pseudonyms_keep_format_and_links(spark):
     # Made up for the test: private values in the forms that the operator knows.
-    values = ["4111 1111 1111 1111", "9807915762804490", "+1 (017) 555-7713", "2001-12-31", "28.02.1999", "10.2.33.255", "und.34@mail7.example.com"]
+    values = ["4111 1111 1111 1111", "4963198541998638", "+1 (017) 555-7713", "2001-12-31", "28.02.1999", "10.2.33.255", "und.34@mail7.example.com"]
     texts = ["A: " + " and ".join(values) + ".", "B " + "; ".join(reversed(values)), None, "", "no 1 private 22 value 2001-13-45"]
     rows = pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()
     new = rows[0].text.removeprefix("A: ").removesuffix(".").split(" and ")
