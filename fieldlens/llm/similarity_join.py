@@ -163,15 +163,17 @@ def _shared_tokens(docs: DataFrame, sets: DataFrame, counts: np.ndarray, percent
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, shingles`` for the given nodes (columns ``node, text_key``), from the texts."""
+    """``node, part, shingles`` for the given nodes (columns ``node, text_key, part``), from the texts."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             found = [s.tobytes() for s in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
+            columns = [batch.column("node"), batch.column("part"), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "part", "shingles"])
 
-    texts = docs.select("text", text_key(F.col("text")).alias("text_key")).join(nodes, "text_key").select("node", "text")
-    return texts.groupBy("node").agg(F.first("text").alias("text")).mapInArrow(sets, "node long, shingles binary")
+    # Joins that fetch texts or sets are shuffled ones, so that plan and memory are the same at every size.
+    texts = docs.select("text", text_key(F.col("text")).alias("text_key")).join(nodes.hint("merge"), "text_key")
+    return texts.groupBy("node", "part").agg(F.first("text").alias("text")).mapInArrow(sets, "node long, part long, shingles binary")
 
 
 def _in_groups(rows: DataFrame, visit: Callable[[Iterator[tuple]], Iterator[tuple[int, int]]]) -> DataFrame:
@@ -271,7 +273,7 @@ def _met(members: DataFrame, queries: DataFrame, sets: DataFrame) -> DataFrame:
     turns = F.ceil(F.count("*") / TASK_QUERIES).cast("int")
     asked = queries.groupBy("part").agg(turns.alias("turns"))
     groups = members.join(asked, "part").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
-    dealt = queries.join(asked, "part").join(sets, "node").withColumn("turn", F.pmod(F.xxhash64("node"), "turns").cast("int"))
+    dealt = queries.join(asked, "part").join(sets.hint("merge"), "node").withColumn("turn", F.pmod(F.xxhash64("node"), "turns").cast("int"))
     columns = ("part", "turn", "node", "label", "shingles")
     return groups.select(F.lit(1).alias("member"), *columns).union(dealt.select(F.lit(0).alias("member"), *columns))
 
@@ -287,9 +289,10 @@ def similar_sets(docs: DataFrame, signed: DataFrame, counts: np.ndarray, percent
     parts = nodes.groupBy("lead").agg(F.ceil(F.sum("size") / GROUP_SHINGLES).alias("parts"))
     part = F.xxhash64("lead", F.pmod(F.xxhash64("node"), F.col("parts")))
     groups = stored(nodes.join(parts, "lead").select("node", "text_key", part.alias("part")), "groups")
-    sets = stored(_sets_of(docs, groups.select("node", "text_key")), "shingle-sets")
+    grouped_sets = stored(_sets_of(docs, groups), "shingle-sets")
+    sets = grouped_sets.drop("part")
 
-    alone = groups.join(sets, "node").select("part", F.lit(0).alias("turn"), F.lit(1).alias("member"), "node", F.col("node").alias("label"), "shingles")
+    alone = grouped_sets.select("part", F.lit(0).alias("turn"), F.lit(1).alias("member"), "node", F.col("node").alias("label"), "shingles")
     links = stored(_in_groups(alone, _open(percent, among_members=True)), "links")
     labels = connected_components(links)
 
@@ -306,10 +309,11 @@ def similar_sets(docs: DataFrame, signed: DataFrame, counts: np.ndarray, percent
     if queries.isEmpty():
         return labels
     asked = groups.join(queries.select("part").distinct(), "part", "left_semi").select("part", "node", "label")
-    unions = stored(_unions(asked.join(sets, "node")), "token-groups").select("part", F.col("part").alias("node"), F.lit(None).cast("long").alias("label"), "shingles")
+    asked = asked.join(sets.hint("merge"), "node")
+    unions = stored(_unions(asked), "token-groups").select("part", F.col("part").alias("node"), F.lit(None).cast("long").alias("label"), "shingles")
     likely = _in_groups(_met(unions, queries, sets), _bounded(percent))
     likely = stored(queries.join(likely.select(F.col("a").alias("node"), F.col("b").alias("part")), ["node", "part"]), "open-groups")
-    more = stored(_in_groups(_met(asked.join(sets, "node"), likely, sets), _open(percent, among_members=False)), "links")
+    more = stored(_in_groups(_met(asked, likely, sets), _open(percent, among_members=False)), "links")
     return labels if more.isEmpty() else connected_components(links.union(more))
 
 
