@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.operators.indexing import index_labels
 from fieldlens.operators.prepare import cast_to_double, drop_columns, select_columns
 from fieldlens.plans.column_stats import profile_and_annotate
-from fieldlens.plans.weather import JOB_MEASURES, RAIN_LABELS
+from fieldlens.plans.refresh import utc_date
+from fieldlens.plans.reports import finite, first_deliveries, measures_as_double
+from fieldlens.plans.weather import JOB_MEASURES, MEASURES, RAIN_LABELS
 from fieldlens.sources.feed_csv import read_feed_text, type_feed
 
 
@@ -28,3 +31,34 @@ def prepare_and_profile_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     prepared = drop_columns(index_labels(kept, RAIN_LABELS), RAIN_LABELS)
     _, table = profile_and_annotate(prepared)
     return table
+
+
+def check_feed(feed: DataFrame, observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """Compare each feed row with the delivered reports of the same station code and UTC day.
+
+    ``feed`` is the typed feed table. The result tells, per feed row, how many reports match and
+    how many of its known cells are ``confirmed`` by an equal value in one of them,
+    ``contradicted`` by other values only, or ``unchecked``, as no report has a value.
+
+    Reports are first combined to the distinct values of each station's day. A measure has few of
+    them, as it has a range and a resolution, however often a station reports.
+    """
+    reports = first_deliveries(observations, ["station_id", "obs_ts", *MEASURES])
+    values = measures_as_double(reports, MEASURES)
+    coded = reports.join(stations.select("station_id", "station_code"), "station_id")
+    days = coded.groupBy(F.col("station_code").alias("code"), utc_date(F.col("obs_ts")).alias("day")).agg(
+        F.count("*").alias("matching_reports"), *(F.collect_set(finite(x)).alias(f"{c}_reported") for c, x in values.items())
+    )
+    rows = feed.join(days, (feed["station_code"] == days["code"]) & (feed["obs_date"] == days["day"]), "left")
+
+    def cells(test) -> Column:
+        found = (F.when(finite(feed[c]).isNotNull() & test(feed[c], F.coalesce(f"{c}_reported", F.array().cast("array<double>"))), 1).otherwise(0) for c in MEASURES)
+        return sum(found, F.lit(0)).cast("long")
+
+    return rows.select(
+        feed["obs_id"],
+        F.coalesce("matching_reports", F.lit(0)).cast("long").alias("matching_reports"),
+        cells(lambda value, reported: F.array_contains(reported, value)).alias("confirmed"),
+        cells(lambda value, reported: (F.size(reported) > 0) & ~F.array_contains(reported, value)).alias("contradicted"),
+        cells(lambda value, reported: F.size(reported) == 0).alias("unchecked"),
+    )
