@@ -240,17 +240,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.groupBy("node").agg(F.first("text").alias("text")).mapInArrow(sets, "node long, shingles binary")
 
 
-def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
-
-    Documents are linked if their sets of distinct shingles of five lower-case words share
-    ``percent`` of their union or more, and grouped by links. ``component_id`` is the smallest
-    id in the group, and that document is ``kept``. A text with fewer than five words is one
-    shingle. A text without words, or null, is linked with nothing.
-
-    Rows without an id join groups, but represent none unless all of the group lack one; then
-    all are kept. Rows that repeat an id share its verdict if their texts agree.
-    """
+def _verdicts(docs: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
+    """The rows of :func:`group_near_duplicates`, each with the ``text_key`` of its text."""
     texts = docs.select(docs[doc_id].alias("doc_id"), text_of(docs, text).alias("text"))
     signed = stored(_signed(texts), "signatures")
     nodes = stored(
@@ -300,17 +291,43 @@ def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     smallest = stored(grouped.groupBy("label").agg(F.min("least_id").alias("component_id")), "group-ids")
     verdicts = stored(grouped.join(smallest, "label").select("node", "component_id", F.lit(True).alias("grouped")), "verdicts")
     component = F.when(F.col("grouped"), F.col("component_id")).otherwise(F.col("doc_id"))
-    return signed.select("doc_id", "node", "size").join(verdicts, "node", "left").select(
+    return signed.select("doc_id", "text_key", "node", "size").join(verdicts, "node", "left").select(
         "doc_id",
+        "text_key",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
     )
 
 
+def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    Documents are linked if their sets of distinct shingles of five lower-case words share
+    ``percent`` of their union or more, and grouped by links. ``component_id`` is the smallest
+    id in the group, and that document is ``kept``. A text with fewer than five words is one
+    shingle. A text without words, or null, is linked with nothing.
+
+    Rows without an id join groups, but represent none unless all of the group lack one; then
+    all are kept. Rows that repeat an id share its verdict if their texts agree.
+    """
+    return _verdicts(docs, doc_id, text, percent).drop("text_key")
+
+
 def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """The documents without those that a smaller id of the same group stands for; all columns
-    are kept. Rows without an id stay."""
-    dropped = group_near_duplicates(docs, doc_id=doc_id, text=text, percent=percent).where("not kept and doc_id is not null")
-    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(dropped, docs[doc_id] == dropped["dropped_id"], "left_anti")
+    are kept.
+
+    Rows without an id stay. Where an id is reused for another text, each text has its own
+    verdict. Of rows that repeat both id and text, one stays, whatever their other columns hold.
+    """
+    verdicts = stored(_verdicts(docs, doc_id, text, percent).where("doc_id is not null").select("doc_id", "text_key", "kept"), "kept")
+    listed = verdicts.groupBy(F.col("doc_id").alias("listed_id"), F.col("text_key").alias("listed_key")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    listed = stored(listed.where("not kept or rows > 1"), "dropped")
+    same = (docs[doc_id] == listed["listed_id"]) & (text_key(text_of(docs, text)) == listed["listed_key"])
+    others = docs.join(listed, same, "left_anti")
+    repeated = listed.where("kept")
+    if repeated.isEmpty():
+        return others
+    again = docs.join(repeated, same, "left_semi").withColumn("text_key_", text_key(text_of(docs, text)))
+    return others.unionByName(again.dropDuplicates([doc_id, "text_key_"]).drop("text_key_"))
