@@ -56,8 +56,10 @@ def template_words(text: Column) -> Column:
     plain = _one_word_details(text)
     numbers = F.regexp_replace(plain, "[0-9]+", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<=(?<![\p{{L}}\p{{N}}])0 )(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
+    # The words of a name are taken possessively: a regex that may give them back nests a call for
+    # each word, and a run of thousands overflows the stack.
     named = F.regexp_replace(
-        F.when(plain.rlike("[0-9]"), units).otherwise(plain), rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},] .)\p{{Ll}}+(?:{JOINT}\p{{Lu}}\p{{Ll}}+)*(?![\p{{L}}\p{{N}}])", NAME
+        F.when(plain.rlike("[0-9]"), units).otherwise(plain), rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},] .)\p{{Ll}}+(?:{JOINT}\p{{Lu}}\p{{Ll}}++)*+(?![\p{{L}}\p{{N}}])", NAME
     )
     return _split(named)
 
