@@ -106,3 +106,13 @@ def test_range_without_values(spark):
     none = spark.createDataFrame([(dt.datetime(2020, 5, 3), None), (dt.datetime(2020, 5, 4), None)], "obs_ts timestamp, MinTemp double")
     month = date_ranges.merge_summaries(date_ranges.summarise_days(none, ["MinTemp"]), "column_name")
     assert tuple(month.select(*date_ranges.profile_from_summary()).first()) == (None,) * 8 + (0.0,)
+
+
+def test_days_ahead_are_found_without_a_broadcast(spark):
+    rows = [(1, "2020-02-27", 1.0), (1, "2020-02-28", None), (1, "2020-03-06", 3.0), (1, "2020-03-07", 4.0), (2, "2020-02-28", 5.0)]
+    days = spark.createDataFrame(rows, "station_id long, day string, Rainfall double").withColumn("day", F.col("day").cast("date"))
+    days = days.withColumns({c: F.col("Rainfall") * 2 for c in MEASURES if c != "Rainfall"})
+    pairs = column_relations.days_ahead(days)
+    found = {(r.Rainfall, r.lag_days, r.later_rainfall) for r in pairs.collect()}
+    assert found == {(1.0, 1, None), (None, 7, 3.0), (3.0, 1, 4.0)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
