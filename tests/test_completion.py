@@ -106,6 +106,19 @@ def test_history_at_equal_times_and_at_the_edge_of_the_span(spark):
     assert completion.known_history(reports.limit(0), ["v"], 10).count() == 0
 
 
+def test_a_busy_place_needs_one_sort_for_its_history(spark):
+    # Made up for the test: one value is wrong by many digits, and must not blur the others' means.
+    rows = [(i, 7, i * 3 % 5000, i * 7919 % 6000, 1e25 if i == 900 else None if i % 11 == 0 else i / 10) for i in range(4000)]
+    history = completion.known_history(spark.createDataFrame(rows, "id long, place long, at long, arrived long, v double"), ["v"], 700)
+    assert history._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    found = {r.id: (r.reports, r.v) for r in history.collect()}
+    assert len(found) == len(rows)
+    for i, _, at, arrived, _ in rows[::37]:
+        past = [r[4] for r in rows if at - 700 <= r[2] < at and r[3] <= arrived]
+        want = mean(past)
+        assert found[i] == (len(past), want if want is None else pytest.approx(want, rel=1e-12))
+
+
 def test_feed_cells_are_confirmed_contradicted_or_unchecked(spark):
     day = dt.datetime(2020, 5, 1, 23)
     other = {c: None for c in MEASURES if c not in ("MinTemp", "Rainfall", "Sunshine")}
