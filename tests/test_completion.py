@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlens.operators import nearest
 from fieldlens.operators.nearest import near_pairs
 from fieldlens.plans import completion
 from fieldlens.plans.feed import check_feed
@@ -78,6 +79,24 @@ def test_places_meet_across_pole_and_date_line(spark):
     assert pairs[3, 6] == 0 and pairs[1, 2] == pytest.approx(22.239, abs=1e-3)
 
 
+def test_dense_networks_are_searched_from_near(spark, monkeypatch):
+    # 400 places 1 km apart in a row, of which each ninth knows the value.
+    places = spark.createDataFrame([(i, 0.0, i / 111.0) for i in range(400)], "place_id long, latitude double, longitude double")
+    cells = spark.createDataFrame([(i, 1, (None, True) if i % 9 else (float(i), False)) for i in range(400)], "place_id long, day long, v struct<value: double, lacking: boolean>")
+    radii = []
+
+    def watched(places, radius, asking=None):
+        pairs = near_pairs(places, radius, asking)
+        if asking is not None:
+            radii.append((radius, pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(nearest, "near_pairs", watched)
+    found = {r.place_id: (r.value, r.donor_id) for r in nearest.nearest_values(cells, ["v"], places, (60.0, 500.0)).collect()}
+    assert found == {i: (near := min(range(0, 400, 9), key=lambda d: (abs(d - i), d)), near) for i in range(400) if i % 9}
+    assert radii[0][0] < 60 and max(n for _, n in radii) < 400 * 20
+
+
 def test_training_rows_hold_the_history_known_at_arrival(spark, tables, reports, stations):
     by_station = defaultdict(list)
     for r in reports:
