@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fieldlens.operators import profile as profile_module
 from fieldlens.operators import ranks
 from fieldlens.operators.profile import STATISTICS, profile, profile_pair_counts
 from tests.helpers import close, rows_close
@@ -231,3 +232,19 @@ def test_nan_comes_before_a_constant_side(spark, monkeypatch, single_task_rows):
     for statistics in (STATISTICS, ["cor_pearson"]):
         rows = {r.column_name: r.cor_pearson for r in profile(df, ["a", "b", "c"], "y", statistics=statistics).collect()}
         assert math.isnan(rows["a"]) and math.isnan(rows["b"]) and rows["c"] is None
+
+
+def test_many_pair_counts_are_ranked_in_bounded_parts(spark, monkeypatch):
+    df = spark.range(400).selectExpr("id % 40 as g", "cast(id % 97 as double) as x", "cast(id % 3 as double) as y")
+    expected = {r.g: r for r in profile(df, ["x"], "y", group_by=["g"], exact=True).collect()}
+    monkeypatch.setattr(profile_module, "TASK_ROWS", 20)
+    parts = []
+    window_stats = profile_module._series_window_stats
+
+    def watched(pairs, *rest):
+        parts.append(pairs.rdd.getNumPartitions())
+        return window_stats(pairs, *rest)
+
+    monkeypatch.setattr(profile_module, "_series_window_stats", watched)
+    assert {r.g: r for r in profile(df, ["x"], "y", group_by=["g"], exact=True).collect()} == expected
+    assert parts == [400 // 20]
