@@ -6,6 +6,8 @@ averages that stand in for missing measures. So no later report changes the fore
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -13,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.plans.curation import write_table
 from fieldlens.plans.reports import finite, first_deliveries, measures_as_double, rain_label
 from fieldlens.plans.weather import EARLY_CUTOFF, MEASURES, read_table
 from fieldlens.session import new_work_dir
@@ -31,12 +34,17 @@ def forecast_inputs(observations: DataFrame) -> DataFrame:
     the day of the year its place in a circle."""
     columns = ["obs_ts", *KNOWN_MEASURES, *WIND_DIRECTIONS, "RainToday", "RainTomorrow"]
     reports = first_deliveries(observations, columns)
-    inputs = {c: finite(x) for c, x in measures_as_double(reports, KNOWN_MEASURES).items()}
+    # An array function cleans all measures with one piece of code. As one expression for each, the
+    # generated code grows beyond what the JVM compiles, and every row takes several times as long.
+    numbers = F.transform(F.array(*measures_as_double(reports, KNOWN_MEASURES).values()), finite)
+    points = {c: F.array_position(F.array(*map(F.lit, COMPASS)), F.upper(F.trim(c))) for c in WIND_DIRECTIONS}
+    reports = reports.withColumns({"numbers": numbers} | points)
+    inputs = {c: F.col("numbers")[i] for i, c in enumerate(KNOWN_MEASURES)}
     inputs["rained_today"] = rain_label(F.col("RainToday")).cast("double")
+    angles = [i * math.tau / len(COMPASS) for i in range(len(COMPASS))]
     for c in WIND_DIRECTIONS:
-        point = F.array_position(F.array(*map(F.lit, COMPASS)), F.upper(F.trim(c)))
-        angle = F.when(point > 0, (point - 1) * (6.283185307179586 / len(COMPASS)))
-        inputs |= {f"{c}_north": F.cos(angle), f"{c}_east": F.sin(angle)}
+        for side, share in (("north", math.cos), ("east", math.sin)):
+            inputs[f"{c}_{side}"] = F.get(F.lit([share(a) for a in angles]), F.col(c).cast("int") - 1)
     turn = F.unix_micros("obs_ts") / (365.2425 * 86_400_000_000) * 6.283185307179586
     inputs |= {"winter": F.cos(turn), "spring": F.sin(turn)}
     return reports.select("obs_id", "obs_ts", rain_label(F.col("RainTomorrow")).alias("rained_next_day"), *(x.alias(c) for c, x in inputs.items()))
@@ -70,9 +78,10 @@ def forecast(inputs: DataFrame, path: str) -> DataFrame:
 def rain_tomorrow_forecast(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on reports observed before 2020 and forecast rain for all later ones.
 
-    The model is saved to ``model_dir``, or to a new folder below the checkpoint folder."""
+    The model is saved to ``model_dir``, or to a new folder below the checkpoint folder. Training
+    reads its rows several times, so the inputs are prepared once and written below that folder."""
     path = model_dir or new_work_dir(spark, "rain-forecaster")
-    inputs = forecast_inputs(read_table(spark, tables_dir, "observations"))
+    inputs = write_table(forecast_inputs(read_table(spark, tables_dir, "observations")), new_work_dir(spark, "forecast-inputs"))
     early = F.col("obs_ts") < F.lit(EARLY_CUTOFF)
     train_forecaster(inputs.where(early), path)
     return forecast(inputs.where(~early), path)
