@@ -99,10 +99,11 @@ def merge_fixes(
         *fixes.columns,
         F.when(unknown_report, F.lit("unknown report")).otherwise(F.lit("unknown column")).alias("reason"),
     )
-    usable = checked.where(~unknown_report & ~unknown_column).drop("_known")
 
+    # Fixes of unknown reports find no row in the join below, and unknown
+    # columns set nothing, so only the rejected ones need the check above.
     order = F.struct("fixed_at", "fix_id")
-    per_report = usable.groupBy(key).agg(
+    per_report = fx.groupBy(key).agg(
         F.max(F.col("action") == "void").alias("_void"),
         *[
             F.max_by(

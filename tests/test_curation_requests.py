@@ -51,6 +51,26 @@ def test_curate_and_merge(spark):
     assert sorted(again.collect()) == sorted(merged.collect())
 
 
+def test_merging_reads_the_reports_once(spark, tmp_path):
+    # Reports and fixes are made up for the test.
+    curate_reports(_reports(spark), ["Rainfall"], ["RainToday"]).write.parquet(f"{tmp_path}/curated")
+    fixes = [
+        (1, 1, "set", "Rainfall", "9", T0),
+        (2, 1, "set", "Nonsense", "1", T0 + dt.timedelta(days=1)),
+        (3, 2, None, "Rainfall", "8", T0),
+        (4, None, "void", None, None, T0),
+        (5, 3, "set", None, "1", T0),
+        (6, 99, "void", None, None, T0),
+    ]
+    fx = spark.createDataFrame(fixes, "fix_id long, obs_id long, action string, column_name string, new_value string, fixed_at timestamp")
+    merged, rejected = merge_fixes(spark.read.parquet(f"{tmp_path}/curated"), fx, ["Rainfall"], ["RainToday"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert {r["obs_id"]: r["Rainfall"] for r in merged.collect()} == {1: 9.0, 2: None, 3: 2.0}
+    assert {r["fix_id"]: r["reason"] for r in rejected.collect()} == {
+        2: "unknown column", 4: "unknown report", 5: "unknown column", 6: "unknown report"
+    }
+
+
 def test_validate_requests(spark):
     rows = [(1, ["MinTemp", " mintemp", "remarks", "nope", None], "RainTomorrowIndex"), (2, ["MaxTemp"], None)]
     df = spark.createDataFrame(rows, "request_id long, input_cols array<string>, target_col string")
