Curation: join corrections while reports are still partitioned by id

Symptom: profile_curated_observations shuffled whole reports twice, once to merge their copies and once to join late corrections. merge_observation_fixes shares this step.
Evidence: Over 2.4 million reports 451 MB were shuffled by report id and written as the curated table. Reading that table back lost the partitioning, so the join shuffled it again.
Fix: Corrections now join in the same plan as the curation, and only they are moved. The stored curated table (version=0) keeps all its columns and gains two, "withdrawn" and "corrections"; the merged table and the rejected fixes are read from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1726 -> 1385 s, shuffle 7.63 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.47 GB, longest task 49 -> 40 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6501 -> 4301 s, shuffle 45.78 -> 27.87 GB, spill 0.96 -> 0.00 GB, read 15.20 -> 14.85 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1640 -> 1051 s, shuffle 7.62 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.47 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -9,7 +9,7 @@ merge is a single join on the unique report id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +72,7 @@ def merge_fixes(
     numeric_columns: Sequence[str],
     label_columns: Sequence[str],
     key: str = "obs_id",
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply late corrections to a curated report table.
 
@@ -83,45 +84,54 @@ def merge_fixes(
     the new cell: numeric columns convert the text, labels take it as
     written, a null value sets null.
 
+    ``store`` writes the curated table and returns it read back.  Each
+    report is stored with what its fixes say: ``corrections``, the new text
+    by column, and ``withdrawn``; both are null where no fix names it.  A
+    table that was just curated is still partitioned by report id, so fixes
+    join it without another shuffle, and the results read the stored rows.
+
     Returns (merged table, fixes set aside because they name an unknown
     report or column).  Applying the same fixes again changes nothing.
     """
     settable = list(numeric_columns) + list(label_columns)
     lower_to_name = {c.lower(): c for c in settable}
     fx = fixes.dropDuplicates(["fix_id"]).withColumn("_target", F.lower(trimmed(F.col("column_name"))))
-    known_reports = curated.select(F.col(key).alias("_known"))
-    checked = fx.join(known_reports, fx[key] == F.col("_known"), "left")
-    unknown_report = F.col("_known").isNull()
-    unknown_column = (F.col("action") == "set") & ~F.coalesce(
-        F.col("_target").isin(*lower_to_name.keys()), F.lit(False)
-    )
-    rejected = checked.where(unknown_report | unknown_column).select(
-        *fixes.columns,
-        F.when(unknown_report, F.lit("unknown report")).otherwise(F.lit("unknown column")).alias("reason"),
-    )
 
-    # Fixes of unknown reports find no row in the join below, and unknown
-    # columns set nothing, so only the rejected ones need the check above.
+    # Fixes of unknown reports find no row in this join, and unknown columns
+    # set nothing.
     order = F.struct("fixed_at", "fix_id")
     per_report = fx.groupBy(key).agg(
-        F.max(F.col("action") == "void").alias("_void"),
-        *[
+        F.coalesce(F.max(F.col("action") == "void"), F.lit(False)).alias("withdrawn"),
+        F.map_from_entries(F.filter(F.array(*[
             F.max_by(
-                F.struct(F.col("new_value").alias("v")),
+                F.struct(F.lit(c).alias("column"), F.col("new_value").alias("text")),
                 F.when((F.col("action") == "set") & (F.col("_target") == c.lower()), order),
-            ).alias(f"_set_{i}")
-            for i, c in enumerate(settable)
-        ],
+            )
+            for c in settable
+        ]), lambda cell: cell.isNotNull())).alias("corrections"),
     )
-    joined = curated.join(per_report, key, "left")
+    reports = curated.join(per_report, key, "left")
+    if store is not None:
+        reports = store(reports)
+
     out = []
     for c in curated.columns:
         if c in settable:
-            i = settable.index(c)
-            fix = F.col(f"_set_{i}")
-            new = text_to_double(fix.getField("v")) if c in numeric_columns else fix.getField("v")
-            out.append(F.when(fix.isNotNull(), new).otherwise(F.col(quoted(c))).alias(c))
+            text = F.try_element_at(F.col("corrections"), F.lit(c))
+            new = text_to_double(text) if c in numeric_columns else text
+            out.append(F.when(F.map_contains_key("corrections", c), new).otherwise(F.col(quoted(c))).alias(c))
         else:
             out.append(F.col(quoted(c)))
-    merged = joined.where(F.col("_void").isNull() | ~F.col("_void")).select(*out)
+    merged = reports.where(F.col("withdrawn").isNull() | ~F.col("withdrawn")).select(*out)
+
+    known_reports = reports.where(F.col("withdrawn").isNotNull()).select(F.col(key).alias("_known"))
+    checked = fx.join(known_reports, fx[key] == F.col("_known"), "left")
+    unknown_report = F.col("_known").isNull()
+    unknown_column = (F.col("action") == "set") & ~F.coalesce(
+        F.col("_target").isin(*lower_to_name.keys()), F.lit(False)
+    )
+    rejected = checked.where(unknown_report | unknown_column).select(
+        *fixes.columns,
+        F.when(unknown_report, F.lit("unknown report")).otherwise(F.lit("unknown column")).alias("reason"),
+    )
     return merged, rejected

@@ -71,6 +71,31 @@ def test_merging_reads_the_reports_once(spark, tmp_path):
     }
 
 
+def test_fixes_join_curated_reports_without_moving_them_again(spark, tmp_path):
+    # Reports and fixes are made up for the test.
+    fixes = [(1, 1, "set", "Rainfall", None, T0), (2, 1, "set", "raintoday", "No", T0), (3, 2, "void", None, None, T0), (4, 99, "void", None, None, T0)]
+    fx = spark.createDataFrame(fixes, "fix_id long, obs_id long, action string, column_name string, new_value string, fixed_at timestamp")
+    plans = []
+
+    def store(reports):
+        plans.append(reports._jdf.queryExecution().executedPlan().toString())
+        reports.write.parquet(f"{tmp_path}/reports")
+        return spark.read.parquet(f"{tmp_path}/reports")
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged, rejected = merge_fixes(curate_reports(_reports(spark), ["Rainfall"], ["RainToday"]), fx, ["Rainfall"], ["RainToday"], store=store)
+        # The copies of the reports, the copies of the fixes, and the fixes by report.
+        assert plans[0].count("Exchange hashpartitioning") == 3
+        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert {r["obs_id"]: (r["Rainfall"], r["RainToday"]) for r in merged.collect()} == {1: (None, "No"), 3: (2.0, "No")}
+        assert [r["fix_id"] for r in rejected.collect()] == [4]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored = {r["obs_id"]: (r["Rainfall"], r["withdrawn"], r["corrections"]) for r in spark.read.parquet(f"{tmp_path}/reports").collect()}
+    assert stored == {1: (1.5, False, {"Rainfall": None, "RainToday": "No"}), 2: (None, True, {}), 3: (2.0, None, None)}
+
+
 def test_validate_requests(spark):
     rows = [(1, ["MinTemp", " mintemp", "remarks", "nope", None], "RainTomorrowIndex"), (2, ["MaxTemp"], None)]
     df = spark.createDataFrame(rows, "request_id long, input_cols array<string>, target_col string")
