Feed check: combine only reports of stations and days in the feed

Symptom: check_feed_against_reports shuffled 631 MB for 2.4 million reports and 319,368 feed rows, and used 795 CPU seconds a GB.
Evidence: The sets of values of every station's day made 334 MB of that shuffle and 44 of about 80 task seconds, although most days have no feed row to compare.
Fix: A first pass over ids, stations and times finds reports with a copy on a station's day in the feed. Only these are combined, after their copies are merged as before. All joins are ordinary ones, without a forced broadcast.
Effect: at 1 GB of input CPU 1865 -> 1054 s, shuffle 6.32 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.53 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 9132 -> 4151 s, shuffle 37.90 -> 21.52 GB, spill 1.89 -> 0.00 GB, read 8.03 -> 9.21 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2455 -> 909 s, shuffle 5.96 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.52 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -42,10 +42,21 @@ def check_feed(feed: DataFrame, observations: DataFrame, stations: DataFrame) ->
 
     Reports are first combined to the distinct values of each station's day. A measure has few of
     them, as it has a range and a resolution, however often a station reports.
+
+    A feed seldom covers the whole history, so the ids of reports with a copy on one of its
+    stations' days are found first, from three narrow columns. Only these reports are combined.
     """
-    reports = first_deliveries(observations, ["station_id", "obs_ts", *MEASURES])
+    codes = stations.select("station_id", "station_code")
+    feed_days = feed.select("station_code", "obs_date").distinct().join(codes, "station_code")
+    copies = observations.select("obs_id", "station_id", utc_date(F.col("obs_ts")).alias("obs_date"))
+    in_feed = copies.join(feed_days, ["station_id", "obs_date"], "left_semi").select("obs_id").distinct()
+    reports = (
+        first_deliveries(observations, ["station_id", "obs_ts", *MEASURES])
+        .join(in_feed.withColumn("in_feed", F.lit(True)), "obs_id", "left")
+        .where("in_feed or obs_id is null")  # a missing id equals none in a join
+    )
     values = measures_as_double(reports, MEASURES)
-    coded = reports.join(stations.select("station_id", "station_code"), "station_id")
+    coded = reports.join(codes, "station_id")
     days = coded.groupBy(F.col("station_code").alias("code"), utc_date(F.col("obs_ts")).alias("day")).agg(
         F.count("*").alias("matching_reports"), *(F.collect_set(finite(x)).alias(f"{c}_reported") for c, x in values.items())
     )

@@ -150,3 +150,19 @@ def test_feed_cells_are_confirmed_contradicted_or_unchecked(spark):
     text = [[dict(zip(places, line)).get(i) for i in range(len(FEED_TEXT_SCHEMA))] for line in lines]
     found = check_feed(type_feed(spark.createDataFrame(text, FEED_TEXT_SCHEMA)), observations, stations).collect()
     assert sorted(map(tuple, found)) == [(10, 2, 2, 0, 1), (11, 2, 0, 1, 0), (12, 0, 0, 0, 2), (13, 0, 0, 0, 1), (14, 0, 0, 0, 0)]
+
+
+def test_only_reports_of_the_feeds_days_are_combined(spark):
+    # Made up for the test: copies that disagree on station or day, a report without an id, and a station listed twice.
+    day, later = dt.datetime(2020, 5, 1, 23), dt.datetime(2020, 5, 2, 1)
+    schema = "obs_id long, station_id long, obs_ts timestamp, received_at timestamp, " + ", ".join(f"{c} double" for c in MEASURES)
+    sent = [(1, 7, day, day, 3.0), (1, 7, later, later, 4.0), (2, 7, later, day, 5.0), (2, 7, day, later, 6.0), (None, 7, day, day, 7.0), (3, 8, day, day, 8.0), (4, 9, day, day, 9.0), (5, 8, None, day, 9.0)]
+    observations = spark.createDataFrame([(*r, *[None] * (len(MEASURES) - 1)) for r in sent], schema)
+    stations = spark.createDataFrame([(7, "S7"), (8, "S8"), (8, "S8"), (9, None)], "station_id long, station_code string")
+    places = [FEED_TEXT_SCHEMA.names.index(c) for c in ("obs_id", "station_code", "obs_date", MEASURES[0])]
+    lines = [("10", "S7", "2020-05-01", "3"), ("11", "S7", "2020-05-01", "6"), ("12", "S7", "2020-05-01", "7"), ("13", "S8", "2020-05-01", "8"), ("14", None, "2020-05-01", "9")]
+    text = [[dict(zip(places, line)).get(i) for i in range(len(FEED_TEXT_SCHEMA))] for line in lines]
+    found = check_feed(type_feed(spark.createDataFrame(text, FEED_TEXT_SCHEMA)), observations, stations)
+    assert sorted(map(tuple, found.collect())) == [(10, 2, 1, 0, 0), (11, 2, 0, 1, 0), (12, 2, 1, 0, 0), (13, 2, 1, 0, 0), (14, 0, 0, 0, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_set") < plan.index("LeftSemi")
