@@ -85,10 +85,12 @@ def merge_fixes(
     written, a null value sets null.
 
     ``store`` writes the curated table and returns it read back.  Each
-    report is stored with what its fixes say: ``corrections``, the new text
-    by column, and ``withdrawn``; both are null where no fix names it.  A
-    table that was just curated is still partitioned by report id, so fixes
-    join it without another shuffle, and the results read the stored rows.
+    report is stored with what its fixes say: ``withdrawn``, and in
+    ``corrections`` the new value of each column that has one; both are null
+    where no fix names the report.  Texts are converted once per fix, not in
+    each report.  A table that was just curated is still partitioned by
+    report id, so fixes join it without another shuffle, and the results read
+    the stored rows.
 
     Returns (merged table, fixes set aside because they name an unknown
     report or column).  Applying the same fixes again changes nothing.
@@ -100,15 +102,16 @@ def merge_fixes(
     # Fixes of unknown reports find no row in this join, and unknown columns
     # set nothing.
     order = F.struct("fixed_at", "fix_id")
-    per_report = fx.groupBy(key).agg(
+    texts = fx.withColumn("_number", text_to_double("new_value"))
+    per_report = texts.groupBy(key).agg(
         F.coalesce(F.max(F.col("action") == "void"), F.lit(False)).alias("withdrawn"),
-        F.map_from_entries(F.filter(F.array(*[
+        F.struct(*[
             F.max_by(
-                F.struct(F.lit(c).alias("column"), F.col("new_value").alias("text")),
+                F.struct(F.col("_number" if c in numeric_columns else "new_value").alias("value")),
                 F.when((F.col("action") == "set") & (F.col("_target") == c.lower()), order),
-            )
+            ).alias(c)
             for c in settable
-        ]), lambda cell: cell.isNotNull())).alias("corrections"),
+        ]).alias("corrections"),
     )
     reports = curated.join(per_report, key, "left")
     if store is not None:
@@ -117,9 +120,8 @@ def merge_fixes(
     out = []
     for c in curated.columns:
         if c in settable:
-            text = F.try_element_at(F.col("corrections"), F.lit(c))
-            new = text_to_double(text) if c in numeric_columns else text
-            out.append(F.when(F.map_contains_key("corrections", c), new).otherwise(F.col(quoted(c))).alias(c))
+            fixed = F.col("corrections")[c]
+            out.append(F.when(fixed.isNotNull(), fixed["value"]).otherwise(F.col(quoted(c))).alias(c))
         else:
             out.append(F.col(quoted(c)))
     merged = reports.where(F.col("withdrawn").isNull() | ~F.col("withdrawn")).select(*out)

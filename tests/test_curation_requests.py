@@ -87,13 +87,15 @@ def test_fixes_join_curated_reports_without_moving_them_again(spark, tmp_path):
         merged, rejected = merge_fixes(curate_reports(_reports(spark), ["Rainfall"], ["RainToday"]), fx, ["Rainfall"], ["RainToday"], store=store)
         # The copies of the reports, the copies of the fixes, and the fixes by report.
         assert plans[0].count("Exchange hashpartitioning") == 3
-        assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        # Nothing moves, and no text is converted to a number.
+        assert "Exchange" not in plan and "translate" not in plan
         assert {r["obs_id"]: (r["Rainfall"], r["RainToday"]) for r in merged.collect()} == {1: (None, "No"), 3: (2.0, "No")}
         assert [r["fix_id"] for r in rejected.collect()] == [4]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     stored = {r["obs_id"]: (r["Rainfall"], r["withdrawn"], r["corrections"]) for r in spark.read.parquet(f"{tmp_path}/reports").collect()}
-    assert stored == {1: (1.5, False, {"Rainfall": None, "RainToday": "No"}), 2: (None, True, {}), 3: (2.0, None, None)}
+    assert stored == {1: (1.5, False, ((None,), ("No",))), 2: (None, True, (None, None)), 3: (2.0, None, None)}
 
 
 def test_validate_requests(spark):
